@@ -28,7 +28,7 @@ def comments_per_submission(comments: DataFrame, submissions: DataFrame) -> Data
     )
 
 
-def comment_thread_depth(comments: DataFrame, checkpoint: bool = True) -> DataFrame:
+def comment_thread_depth(comments: DataFrame, checkpoint: bool | None = None) -> DataFrame:
     """Depth of every comment in its reply tree and the id of its top-level ancestor.
 
     A comment replying to a thread (``t3_``) has depth 1 and is its own root.  A
@@ -42,9 +42,21 @@ def comment_thread_depth(comments: DataFrame, checkpoint: bool = True) -> DataFr
     length L resolves in about log2(L) rounds; a round that resolves nothing
     leaves only cycles and their descendants, which stay null.  Resolved rows
     leave the working set, and each round's working set is checkpointed to cut
-    the lineage.
+    the lineage.  By default that happens when the session has a checkpoint
+    folder; without one the working sets are persisted instead.
     """
     spark = comments.sparkSession
+    if checkpoint is None:
+        checkpoint = bool(spark.sparkContext.getCheckpointDir())
+    held: list[DataFrame] = []
+
+    def cut(df: DataFrame) -> DataFrame:
+        if checkpoint:
+            return df.checkpoint()
+        df = df.persist()
+        held.append(df)
+        return df
+
     nodes = latest_versions(comments.select("id", "parent_id", "retrieved_on"), "id", "retrieved_on", ["parent_id"])
     nodes = nodes.select(
         "id",
@@ -63,9 +75,8 @@ def comment_thread_depth(comments: DataFrame, checkpoint: bool = True) -> DataFr
     # Working set: unresolved replies with (ancestor, distance to it).
     active = known.select("id", F.col("parent").alias("anc"), F.lit(1).alias("dist"))
     resolved = roots
-    if checkpoint:
-        active = active.checkpoint()
-        resolved = resolved.checkpoint()
+    active = cut(active)
+    resolved = cut(resolved)
     pending_before = active.count()
     while pending_before > 0:
         anc_resolved = resolved.select(F.col("id").alias("anc"), F.col("depth").alias("anc_depth"), F.col("root_id").alias("anc_root"))
@@ -79,9 +90,8 @@ def comment_thread_depth(comments: DataFrame, checkpoint: bool = True) -> DataFr
         )
         resolved = resolved.unionByName(newly)
         active = still
-        if checkpoint:
-            resolved = resolved.checkpoint()
-            active = active.checkpoint()
+        resolved = cut(resolved)
+        active = cut(active)
         pending = active.count()
         n_new = pending_before - pending
         if n_new == 0:
@@ -89,4 +99,10 @@ def comment_thread_depth(comments: DataFrame, checkpoint: bool = True) -> DataFr
             break
         pending_before = pending
     out = nodes.select("id").join(resolved, "id", "left")
-    return out.select("id", F.col("depth").cast("int").alias("depth"), "root_id")
+    out = out.select("id", F.col("depth").cast("int").alias("depth"), "root_id")
+    if held:
+        out = cut(out)
+        out.count()
+        for df in held[:-1]:
+            df.unpersist()
+    return out
