@@ -77,3 +77,45 @@ def labelling_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_conflicting_ids"))
     return one_row([totals, orphans, labelled, prepared, conflicts])
 
+
+
+# Reference SQL (DuckDB) for the label jobs, over views named after the tables.
+
+LABEL_POSITIVE_SQL = "SELECT Input_id, labeldjt, coalesce(labeldjt = 1, false) AS positive FROM comment_labels"
+LABEL_NEGATIVE_SQL = "SELECT Input_id, labeldjt, coalesce(labeldjt = -1, false) AS negative FROM comment_labels"
+LABEL_FLAGS_ALL_COLUMNS_SQL = """SELECT Input_id,
+  coalesce(labeldem = 1, false) AS dem_positive, coalesce(labeldem = -1, false) AS dem_negative,
+  coalesce(labelgop = 1, false) AS gop_positive, coalesce(labelgop = -1, false) AS gop_negative,
+  coalesce(labeldjt = 1, false) AS djt_positive, coalesce(labeldjt = -1, false) AS djt_negative
+FROM comment_labels"""
+LABEL_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS label, {c} AS value, count(*) AS n_rows FROM comment_labels GROUP BY {c}" for c in LABEL_COLUMNS
+)
+LABEL_CONFLICTS_SQL = "SELECT Input_id, count(*) AS n_rows, " + ", ".join(
+    f"(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)) > 1 AS {p}_conflict"
+    for c, p in (("labeldem", "dem"), ("labelgop", "gop"), ("labeldjt", "djt"))
+) + " FROM comment_labels GROUP BY Input_id HAVING count(*) >= 2"
+JOIN_LABELS_COMMENTS_SQL = """SELECT l.Input_id, l.labeldem, l.labelgop, l.labeldjt, c.id, c.body, c.created_utc, c.link_id, c.author_flair_text
+FROM comment_labels l JOIN comments c ON l.Input_id = c.id"""
+JOIN_SUBMISSION_TITLES_SQL = """SELECT l.Input_id, c.body, l.labeldem, l.labelgop, l.labeldjt, c.created_utc, c.link_id, c.author_flair_text, c.id, s.title
+FROM comment_labels l JOIN comments c ON l.Input_id = c.id JOIN submissions s ON s.id = regexp_replace(c.link_id, '^t3_', '')"""
+ORPHAN_LABELS_SQL = """SELECT Input_id, labeldem, labelgop, labeldjt FROM comment_labels l
+WHERE NOT EXISTS (SELECT 1 FROM comments c WHERE c.id = l.Input_id)"""
+COMMENTS_WITHOUT_SUBMISSION_SQL = """SELECT link_id, count(*) AS n_rows, count(DISTINCT id) AS n_comments FROM comments c
+WHERE NOT EXISTS (SELECT 1 FROM submissions s WHERE s.id = regexp_replace(c.link_id, '^t3_', '')) GROUP BY link_id"""
+JOIN_PARENT_COMMENTS_SQL = """WITH
+lc AS (SELECT l.Input_id, c.id, c.parent_id FROM comment_labels l JOIN comments c ON l.Input_id = c.id),
+pc AS (SELECT id, body AS text FROM (SELECT id, body, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) AS rn FROM comments) WHERE rn = 1),
+ps AS (SELECT id, title AS text FROM (SELECT id, title, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) AS rn FROM submissions) WHERE rn = 1)
+SELECT lc.Input_id, lc.id, lc.parent_id,
+       CASE WHEN starts_with(lc.parent_id, 't1_') THEN 'comment' WHEN starts_with(lc.parent_id, 't3_') THEN 'submission' END AS parent_kind,
+       CASE WHEN starts_with(lc.parent_id, 't1_') THEN pc.text WHEN starts_with(lc.parent_id, 't3_') THEN ps.text END AS parent_text
+FROM lc LEFT JOIN pc ON starts_with(lc.parent_id, 't1_') AND pc.id = substr(lc.parent_id, 4)
+        LEFT JOIN ps ON starts_with(lc.parent_id, 't3_') AND ps.id = substr(lc.parent_id, 4)"""
+LABELLING_FUNNEL_SQL = f"""SELECT
+  (SELECT count(*) FROM comment_labels) AS n_label_rows,
+  (SELECT count(DISTINCT Input_id) FROM comment_labels) AS n_label_ids,
+  (SELECT count(*) FROM ({ORPHAN_LABELS_SQL})) AS n_orphan_rows,
+  (SELECT count(*) FROM ({JOIN_LABELS_COMMENTS_SQL})) AS n_labelled_rows,
+  (SELECT count(*) FROM ({JOIN_SUBMISSION_TITLES_SQL})) AS n_prepared_rows,
+  (SELECT count(*) FROM ({LABEL_CONFLICTS_SQL}) WHERE dem_conflict OR gop_conflict OR djt_conflict) AS n_conflicting_ids"""

@@ -112,3 +112,88 @@ def empty_token_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comment rows whose token bag is empty, with the body unchanged."""
     df = comment_tokens(spark, tables_dir, columns=("id", "body"))
     return df.where(F.size("tokens") == 0).select("id", "body")
+
+
+# Reference SQL (DuckDB) stating what the cleaning jobs return, over views
+# named after the tables.  DuckDB lowercases a final capital sigma to σ, so the
+# reference first applies the Unicode final-sigma rule that Spark's lower() follows.
+
+
+def _duckdb_cleaner(source: str, keys: str, text: str, compat: bool = False) -> str:
+    """CTEs ``c1`` .. ``c9`` computing every cleaner step of ``text`` for each row of ``source``."""
+    w = r"a-zA-Z0-9" if compat else r"\p{L}\p{M}\p{N}"
+    if compat:
+        tri = "w[i] || '_' || CASE WHEN i = len(w) - 2 THEN left(w[i + 1], length(w[i + 1]) - 1) ELSE w[i + 1] END || '_' || w[i + 2]"
+    else:
+        tri = "w[i] || '_' || w[i + 1] || '_' || w[i + 2]"
+    return rf"""
+c1 AS (SELECT {keys}, {text} AS body, replace(replace({text}, chr(10), ' '), chr(9), ' ') AS t1 FROM {source}),
+c2 AS (SELECT *, regexp_replace(t1, 'http[^ ]* ?', '', 'g') AS t2 FROM c1),
+c3 AS (SELECT *, translate(t2, '()[]{{}}"“”', '         ') AS t3 FROM c2),
+c4 AS (SELECT *, lower(regexp_replace(trim(regexp_replace(t3, '[\t\n\x0B\f\r\x1C-\x1F\x85\p{{Z}}]+', ' ', 'g')),
+                 '(\p{{L}}\p{{M}}*)Σ(\P{{L}}|$)', '\1ς\2', 'g')) AS t4 FROM c3),
+c5 AS (SELECT *, CASE WHEN t4 IS NULL THEN NULL ELSE regexp_replace(
+          list_reduce(list_prepend(t4, list_distinct(regexp_extract_all(t4, '([^{w} *+|^$\\]) ', 1))),
+                      lambda s, c: replace(s, c, CASE WHEN c IN ('.', '?') THEN ' ' || c || ' ' ELSE ' ' || c END)),
+          '([^{w} ])\z', ' \1') END AS t5 FROM c4),
+c6 AS (SELECT *, translate(t5, array_to_string(list_distinct(regexp_extract_all(t5, '([^{w} .!?,;:]) ', 1)), ''), '') AS t6a FROM c5),
+c7 AS (SELECT *, translate(t6a, array_to_string(list_distinct(regexp_extract_all(t6a, ' ([^{w} .!?,;:])', 1)), ''), '') AS t6 FROM c6),
+c8 AS (SELECT *, trim(regexp_replace(t6, ' +', ' ', 'g')) AS parsed_text,
+              list_transform(string_split_regex(t6, '[.!?,;:]'), lambda p: list_filter(string_split(p, ' '), lambda x: x <> '')) AS phrases
+       FROM c7),
+c9 AS (SELECT *, coalesce(flatten(phrases), []::VARCHAR[]) AS unigrams,
+              coalesce(flatten(list_transform(phrases, lambda w: list_transform(range(1, len(w)), lambda i: w[i] || '_' || w[i + 1]))), []::VARCHAR[]) AS bigrams,
+              coalesce(flatten(list_transform(phrases, lambda w: list_transform(range(1, len(w) - 1), lambda i: {tri}))), []::VARCHAR[]) AS trigrams
+       FROM c8)"""
+
+
+def _duckdb_tokens(compat: bool) -> str:
+    if compat:
+        return (
+            "CASE WHEN body IS NULL THEN []::VARCHAR[] ELSE string_split(concat_ws(' ', array_to_string(unigrams, ' '), "
+            "array_to_string(bigrams, ' '), array_to_string(trigrams, ' ')), ' ') END"
+        )
+    return "list_concat(list_concat(unigrams, bigrams), trigrams)"
+
+
+def comments_cleaned_sql(select: str, compat: bool = False, keys: str = "id") -> str:
+    return f"WITH {_duckdb_cleaner('comments', keys, 'body', compat)}\nSELECT {select} FROM c9"
+
+
+FLATTEN_LINES_SQL = comments_cleaned_sql("id, t1 AS text")
+STRIP_URLS_SQL = comments_cleaned_sql("id, t2 AS text")
+STRIP_BRACKETS_QUOTES_SQL = comments_cleaned_sql("id, t3 AS text")
+NORMALIZE_SPACE_CASE_SQL = comments_cleaned_sql("id, t4 AS text")
+SEPARATE_PUNCTUATION_SQL = comments_cleaned_sql("id, t5 AS text")
+STRIP_SYMBOLS_SQL = comments_cleaned_sql("id, parsed_text AS text")
+SPLIT_PHRASES_SQL = comments_cleaned_sql("id, phrases")
+UNIGRAMS_SQL = comments_cleaned_sql("id, unigrams")
+BIGRAMS_SQL = comments_cleaned_sql("id, bigrams")
+TRIGRAMS_SQL = comments_cleaned_sql("id, trigrams")
+TRIGRAMS_COMPAT_SQL = comments_cleaned_sql("id, trigrams", compat=True)
+SANITIZE_SQL = comments_cleaned_sql("id, parsed_text, unigrams, bigrams, trigrams")
+SANITIZE_COMPAT_SQL = comments_cleaned_sql("id, parsed_text, unigrams, bigrams, trigrams", compat=True)
+COMBINE_NGRAMS_SQL = comments_cleaned_sql(f"id, {_duckdb_tokens(False)} AS tokens")
+COMBINE_NGRAMS_COMPAT_SQL = comments_cleaned_sql(f"id, {_duckdb_tokens(True)} AS tokens", compat=True)
+SANITIZE_SUBMISSION_TITLES_SQL = (
+    f"WITH {_duckdb_cleaner('submissions', 'id', 'title')}\nSELECT id, parsed_text, unigrams, bigrams, trigrams FROM c9"
+)
+TOKEN_COUNTS_PER_COMMENT_SQL = comments_cleaned_sql(
+    "id, coalesce(len(list_filter(phrases, lambda p: len(p) > 0)), 0)::INTEGER AS n_phrases, "
+    "len(unigrams)::INTEGER AS n_unigrams, len(bigrams)::INTEGER AS n_bigrams, len(trigrams)::INTEGER AS n_trigrams, "
+    f"len(list_distinct({_duckdb_tokens(False)}))::INTEGER AS n_distinct"
+)
+EMPTY_TOKEN_COMMENTS_SQL = comments_cleaned_sql(f"id, body") + f" WHERE len({_duckdb_tokens(False)}) = 0"
+
+
+def _cleaned_feed_sql() -> str:
+    from threadsift.plans.feed_jobs import PARSED_FEED_SQL
+
+    source = (
+        "(SELECT seq, json_extract_string(j, '$.body') AS body FROM p2 "
+        "WHERE parses AND json_type(j, '$.body') = 'VARCHAR')"
+    )
+    return f"WITH {PARSED_FEED_SQL},{_duckdb_cleaner(source, 'seq', 'body')}\nSELECT seq, body, parsed_text, unigrams, bigrams, trigrams FROM c9"
+
+
+CLEAN_COMMENT_LINES_SQL = _cleaned_feed_sql()
