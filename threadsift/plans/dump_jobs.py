@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadsift.operators import joins, threads, versions
 from threadsift.sources.catalog import COMMENTS, SUBMISSIONS, read_table
-from threadsift.sources.schemas import COMMENT_DUMP_COLUMNS
+from threadsift.sources.schemas import COMMENT_DUMP_COLUMNS, SUBMISSION_COLUMNS
 
 SUBMISSION_VERSION_COLUMNS = ("id", "title", "subreddit", "created_utc", "retrieved_on", "score", "num_comments")
 
@@ -105,3 +105,4 @@ SELECT id, image_pos::INTEGER AS image_pos, image.id AS image_id, res_pos::INTEG
        image.resolutions[res_pos + 1].width AS width, image.resolutions[res_pos + 1].height AS height,
        image.resolutions[res_pos + 1].url AS url, enabled
 FROM rs"""
+SUBMISSIONS_SQL = "SELECT " + ", ".join(SUBMISSION_COLUMNS) + " FROM submissions"

@@ -112,3 +112,28 @@ both_ AS (SELECT id, body, created_utc, link_id, parent_id, author, author_flair
 ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, r DESC, seq DESC) AS rn FROM both_)
 SELECT id, body, created_utc, link_id, parent_id, author, author_flair_text, subreddit, score, retrieved_on, source
 FROM ranked WHERE rn = 1"""
+
+
+# The streaming jobs' results, once the whole feed has been consumed.
+
+STREAM_LABEL_JOIN_SQL = f"""WITH records AS ({INGEST_COMMENT_FEED_SQL})
+SELECT l.Input_id, l.labeldem, l.labelgop, l.labeldjt, r.id, r.body, r.created_utc, r.link_id, r.author_flair_text
+FROM comment_labels l JOIN records r ON l.Input_id = r.id"""
+STREAM_HOURLY_COMMENT_COUNTS_SQL = f"""WITH records AS ({INGEST_COMMENT_FEED_SQL})
+SELECT subreddit, (to_timestamp(floor(created_utc / 3600) * 3600) AT TIME ZONE 'UTC') AS hour, count(*) AS n_comments
+FROM records GROUP BY ALL"""
+
+
+def _stream_term_counts_sql() -> str:
+    from threadsift.plans.text_jobs import _duckdb_cleaner, _duckdb_tokens
+
+    source = (
+        "(SELECT seq, json_extract_string(j, '$.body') AS body FROM p2 "
+        "WHERE parses AND json_type(j, '$.body') = 'VARCHAR')"
+    )
+    return f"""WITH {PARSED_FEED_SQL},{_duckdb_cleaner(source, 'seq', 'body')},
+tf AS (SELECT seq, u.term, count(*) AS tf FROM c9, unnest({_duckdb_tokens(False)}) AS u(term) GROUP BY seq, u.term)
+SELECT term, count(*) AS doc_count, sum(tf)::BIGINT AS term_count FROM tf GROUP BY term"""
+
+
+STREAM_TERM_COUNTS_SQL = _stream_term_counts_sql()

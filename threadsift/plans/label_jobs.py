@@ -119,3 +119,7 @@ LABELLING_FUNNEL_SQL = f"""SELECT
   (SELECT count(*) FROM ({JOIN_LABELS_COMMENTS_SQL})) AS n_labelled_rows,
   (SELECT count(*) FROM ({JOIN_SUBMISSION_TITLES_SQL})) AS n_prepared_rows,
   (SELECT count(*) FROM ({LABEL_CONFLICTS_SQL}) WHERE dem_conflict OR gop_conflict OR djt_conflict) AS n_conflicting_ids"""
+# The labelled file as written: the ten columns with created_utc as its digits.
+PREPARED_ROWS_SQL = f"""SELECT Input_id, body, labeldem, labelgop, labeldjt, created_utc::VARCHAR AS created_utc,
+       link_id, author_flair_text, id, title FROM ({JOIN_SUBMISSION_TITLES_SQL})"""
+SINK_ROW_COUNT_SQL = f"SELECT count(*) AS n_rows FROM ({JOIN_SUBMISSION_TITLES_SQL})"

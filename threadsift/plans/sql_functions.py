@@ -101,3 +101,15 @@ def sql_text_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from threadsift.plans.label_jobs import join_submission_titles
 
     return select_tokens_sql(spark, join_submission_titles(spark, tables_dir))
+
+
+def _sql_text_functions_reference() -> str:
+    from threadsift.plans.label_jobs import JOIN_SUBMISSION_TITLES_SQL
+    from threadsift.plans.text_jobs import _duckdb_cleaner, _duckdb_tokens
+
+    source = f"({JOIN_SUBMISSION_TITLES_SQL}) AS prepared"
+    return f"WITH {_duckdb_cleaner(source, 'id, labeldjt', 'body', compat=True)}\nSELECT id, labeldjt, {_duckdb_tokens(True)} AS body FROM c9"
+
+
+# Reference SQL (DuckDB): the original job's token bags of the prepared rows.
+SQL_TEXT_FUNCTIONS_SQL = _sql_text_functions_reference()

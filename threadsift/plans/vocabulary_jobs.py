@@ -119,3 +119,63 @@ def featurize_with_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     tf = vocabulary.term_frequencies(docs, "body", [])
     vocab = vocabulary.fit_vocabulary(tf)
     return vocabulary.vectorize(docs, vocab, "body").select("id", "labeldjt", "body", "features")
+
+
+# Reference SQL (DuckDB) for the vocabulary jobs.
+
+
+def _labelled_docs_sql(compat: bool = False) -> str:
+    from threadsift.plans.text_jobs import _duckdb_cleaner, _duckdb_tokens
+
+    source = (
+        "(SELECT row_number() OVER () AS doc, l.labeldjt, c.body FROM comment_labels l "
+        "JOIN comments c ON l.Input_id = c.id) AS src"
+    )
+    return (
+        f"{_duckdb_cleaner(source, 'doc, labeldjt', 'body', compat)},\n"
+        f"docs AS (SELECT doc, labeldjt, {_duckdb_tokens(compat)} AS tokens FROM c9),\n"
+        "tf AS (SELECT doc, labeldjt, u.term, count(*) AS tf FROM docs, unnest(tokens) AS u(term) GROUP BY doc, labeldjt, u.term),\n"
+        "stats AS (SELECT term, sum(tf)::BIGINT AS term_count, count(*) AS doc_count FROM tf GROUP BY term)"
+    )
+
+
+def _vocabulary_sql(compat: bool = False, vocab_size: int = 1 << 18) -> str:
+    return f"""WITH {_labelled_docs_sql(compat)}
+SELECT term, (row_number() OVER (ORDER BY term_count DESC, term) - 1)::INTEGER AS term_index, term_count, doc_count
+FROM stats WHERE doc_count >= 5 ORDER BY term_count DESC, term LIMIT {vocab_size}"""
+
+
+FIT_VOCABULARY_SQL = _vocabulary_sql()
+FIT_VOCABULARY_COMPAT_SQL = _vocabulary_sql(compat=True)
+FIT_VOCABULARY_CAPPED_SQL = _vocabulary_sql(vocab_size=CAPPED_VOCAB_SIZE)
+TERM_STATISTICS_SQL = f"WITH {_labelled_docs_sql()}\nSELECT term, term_count, doc_count FROM stats"
+TOP_TERMS_BY_LABEL_SQL = f"""WITH {_labelled_docs_sql()},
+pol AS (SELECT CASE labeldjt WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' END AS polarity, term,
+               count(*) AS doc_count, sum(tf)::BIGINT AS term_count
+        FROM tf WHERE labeldjt IN (1, -1) GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY polarity ORDER BY doc_count DESC, term_count DESC, term) AS rank FROM pol)
+SELECT polarity, rank::INTEGER AS rank, term, doc_count, term_count FROM ranked WHERE rank <= 20"""
+CORPUS_SUMMARY_SQL = f"""WITH {_labelled_docs_sql()},
+vocab AS (SELECT term, row_number() OVER (ORDER BY term_count DESC, term) - 1 AS term_index, term_count, doc_count
+          FROM stats WHERE doc_count >= 5 ORDER BY term_count DESC, term LIMIT {1 << 18})
+SELECT (SELECT count(*) FROM docs) AS n_documents,
+       (SELECT coalesce(sum(len(tokens)), 0) FROM docs)::BIGINT AS n_tokens,
+       (SELECT count(*) FROM stats) AS n_terms,
+       (SELECT count(*) FROM vocab) AS vocabulary_size,
+       (SELECT term FROM vocab WHERE term_index = 0) AS top_term,
+       (SELECT term_count FROM vocab WHERE term_index = 0) AS top_term_count,
+       (SELECT doc_count FROM vocab WHERE term_index = 0) AS top_term_docs"""
+
+
+def _terms_by_subreddit_sql() -> str:
+    from threadsift.plans.text_jobs import _duckdb_cleaner, _duckdb_tokens
+
+    source = "(SELECT row_number() OVER () AS doc, subreddit, body FROM comments) AS src"
+    return f"""WITH {_duckdb_cleaner(source, 'doc, subreddit', 'body')},
+present AS (SELECT DISTINCT doc, subreddit, u.term FROM c9, unnest({_duckdb_tokens(False)}) AS u(term)),
+counts AS (SELECT subreddit, term, count(*) AS doc_count FROM present GROUP BY subreddit, term),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY doc_count DESC, term) AS rank FROM counts)
+SELECT subreddit, rank::INTEGER AS rank, term, doc_count FROM ranked WHERE rank <= 10"""
+
+
+TERMS_BY_SUBREDDIT_SQL = _terms_by_subreddit_sql()

@@ -29,6 +29,10 @@ CSV_OPTIONS = {
 }
 # Writing marks an empty string as "" so that it reads back apart from null.
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# On reading, Spark turns both an empty field and "" into the null value; a
+# quoted empty field is therefore first read as this private-use marker and
+# then mapped back to the empty string.
+_EMPTY_MARK = "\ue000\ue001empty\ue001\ue000"
 
 
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +54,15 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     Bodies may hold quoted line breaks, so files are parsed in multi-line mode
     (each file is then read by one task; write many part files to read in parallel).
     """
-    return spark.read.options(**CSV_OPTIONS, multiLine="true", mode="FAILFAST").schema(LABELLED_SCHEMA).csv(path)
+    df = spark.read.options(**CSV_OPTIONS, emptyValue=_EMPTY_MARK, multiLine="true", mode="FAILFAST").schema(LABELLED_SCHEMA).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in LABELLED_SCHEMA.fields
+        ]
+    )
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
