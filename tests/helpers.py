@@ -3,15 +3,16 @@
 from collections import Counter
 
 import duckdb
-from pyspark.ml.linalg import Vector
+from pyspark.ml.linalg import SparseVector, Vector
 
 TABLES = ("comments", "submissions", "comment_labels", "comment_lines")
 
 
 def norm(v):
     if isinstance(v, Vector):
-        s = v.toSparse()
-        return ("vec", s.size, tuple(int(i) for i in s.indices), tuple(float(x) for x in s.values))
+        arr = v.toArray()
+        idx = list(v.indices) if isinstance(v, SparseVector) else [i for i, x in enumerate(arr) if x != 0]
+        return ("vec", len(arr), tuple(int(i) for i in idx), tuple(float(arr[i]) for i in idx))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
