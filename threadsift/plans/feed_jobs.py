@@ -11,7 +11,7 @@ from threadsift.sources.schemas import COMMENT_RECORD_COLUMNS
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, COMMENT_LINES).select("seq", "file_name", "arrived_at", "line")
+    return spread(read_table(spark, tables_dir, COMMENT_LINES).select("seq", "file_name", "arrived_at", "line"))
 
 
 def scan_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def ingest_comment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed line with a string body, cleaned into parsed text and n-grams."""
-    bodies = spread(feed.bodies_to_clean(feed_lines(spark, tables_dir)))
+    bodies = feed.bodies_to_clean(feed_lines(spark, tables_dir))
     out = cleaning.sanitize(bodies, "body")
     return out.select("seq", "body", "parsed_text", "unigrams", "bigrams", "trigrams")
 

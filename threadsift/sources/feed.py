@@ -10,10 +10,16 @@ line would still read as the first one.
 
 Types are checked on the variant itself, so a digit string in an integer
 field is a type error rather than being cast.
+
+The parsed lines pass through an ``observe`` node counting lines and bad
+lines.  Besides the metric, it keeps filters on ``reason`` from being pushed
+below the parse, where they would repeat ``try_parse_json`` once per check.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +35,7 @@ MISSING_ID = "missing_id"
 MISSING_BODY = "missing_body"
 
 _JSON_WS = "[ \\t\\n\\r]"
+_observation_ids = itertools.count()
 
 
 def _field(v: Column, key: str) -> Column:
@@ -68,7 +75,11 @@ def parse_feed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(record_id.isNull() | (record_id == ""), F.lit(MISSING_ID))
         .when(F.variant_get(v, "$.body", "string").isNull(), F.lit(MISSING_BODY))
     )
-    return df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).observe(
+        f"feed_lines_{next(_observation_ids)}",
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.col("reason")).alias("bad_lines"),
+    )
 
 
 def typed_fields(v: Column) -> list[Column]:
