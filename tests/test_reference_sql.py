@@ -61,6 +61,8 @@ REFERENCES = {
     "terms_by_subreddit": (V.terms_by_subreddit, V.TERMS_BY_SUBREDDIT_SQL),
     "corpus_summary": (V.corpus_summary, V.CORPUS_SUMMARY_SQL),
     "sql_text_functions": (sql_functions.sql_text_functions, sql_functions.SQL_TEXT_FUNCTIONS_SQL),
+    "stance_by_subreddit": (L.stance_by_subreddit, L.STANCE_BY_SUBREDDIT_SQL),
+    "feed_vocabulary_coverage": (V.feed_vocabulary_coverage, V.FEED_VOCABULARY_COVERAGE_SQL),
 }
 
 

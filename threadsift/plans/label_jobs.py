@@ -123,3 +123,33 @@ LABELLING_FUNNEL_SQL = f"""SELECT
 PREPARED_ROWS_SQL = f"""SELECT Input_id, body, labeldem, labelgop, labeldjt, created_utc::VARCHAR AS created_utc,
        link_id, author_flair_text, id, title FROM ({JOIN_SUBMISSION_TITLES_SQL})"""
 SINK_ROW_COUNT_SQL = f"SELECT count(*) AS n_rows FROM ({JOIN_SUBMISSION_TITLES_SQL})"
+
+
+def stance_by_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per forum and label column: labelled rows and how many are positive, negative, neutral or not applicable.
+
+    Labelled rows are label rows joined to comment rows on the comment id.
+    The label columns are unpivoted and counted in one aggregation combined
+    map-side, so a forum with most of the labels is reduced before the shuffle.
+    """
+    comments = read_table(spark, tables_dir, COMMENTS).select("id", "subreddit")
+    lab = label_rows(spark, tables_dir)
+    labelled = lab.join(comments, lab["Input_id"] == comments["id"], "inner")
+    long = labelled.select("subreddit", *LABEL_COLUMNS).unpivot("subreddit", list(LABEL_COLUMNS), "label", "value")
+    v = F.col("value")
+    return long.groupBy("subreddit", "label").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(v == 1).alias("n_positive"),
+        F.count_if(v == -1).alias("n_negative"),
+        F.count_if(v == 0).alias("n_neutral"),
+        F.count_if(v == -99).alias("n_not_applicable"),
+    )
+
+
+STANCE_BY_SUBREDDIT_SQL = " UNION ALL ".join(
+    f"""SELECT c.subreddit, '{col}' AS label, count(*) AS n_rows, count(*) FILTER (WHERE {col} = 1) AS n_positive,
+       count(*) FILTER (WHERE {col} = -1) AS n_negative, count(*) FILTER (WHERE {col} = 0) AS n_neutral,
+       count(*) FILTER (WHERE {col} = -99) AS n_not_applicable
+FROM comment_labels l JOIN comments c ON l.Input_id = c.id GROUP BY c.subreddit"""
+    for col in LABEL_COLUMNS
+)

@@ -179,3 +179,54 @@ SELECT subreddit, rank::INTEGER AS rank, term, doc_count FROM ranked WHERE rank
 
 
 TERMS_BY_SUBREDDIT_SQL = _terms_by_subreddit_sql()
+
+
+def feed_vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered feed file: cleaned tokens and how many the labelled-corpus vocabulary knows.
+
+    A falling share of known tokens means new comments drift away from the
+    vocabulary the classifier was trained on.  The vocabulary is bounded by its
+    size limit, so the membership join may broadcast it.
+    """
+    from threadsift.plans.feed_jobs import feed_lines
+    from threadsift.sources import feed
+
+    vocab = fit_vocabulary(spark, tables_dir).select("term", F.lit(True).alias("known"))
+    lines = feed_lines(spark, tables_dir)
+    parsed = feed.parse_feed_lines(lines)
+    v = F.col("__v")
+    bodies = parsed.where(v.isNotNull() & (F.schema_of_variant(F.variant_get(v, "$.body", "variant")) == "STRING")).select(
+        "file_name", F.variant_get(v, "$.body", "string").alias("body")
+    )
+    docs = cleaning.ngram_tokens(bodies, "body", "tokens")
+    tf = vocabulary.term_frequencies(docs, "tokens", ["file_name"]).join(vocab, "term", "left")
+    per_file = tf.groupBy("file_name").agg(
+        F.sum("tf").alias("n_tokens"),
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("tf"))), F.lit(0)).cast("bigint").alias("n_known"),
+    )
+    files = lines.select("file_name").distinct()
+    out = files.join(per_file, "file_name", "left")
+    return out.select(
+        "file_name",
+        F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.coalesce("n_known", F.lit(0)).cast("bigint").alias("n_known"),
+    )
+
+
+def _feed_vocabulary_coverage_sql() -> str:
+    from threadsift.plans.feed_jobs import PARSED_FEED_SQL
+    from threadsift.plans.text_jobs import _duckdb_cleaner, _duckdb_tokens
+
+    source = (
+        "(SELECT file_name, json_extract_string(j, '$.body') AS body FROM p2 "
+        "WHERE parses AND json_type(j, '$.body') = 'VARCHAR')"
+    )
+    vocab = f"SELECT term FROM ({FIT_VOCABULARY_SQL})"
+    return f"""WITH {PARSED_FEED_SQL},{_duckdb_cleaner(source, 'file_name', 'body')},
+toks AS (SELECT file_name, u.term FROM c9, unnest({_duckdb_tokens(False)}) AS u(term)),
+per_file AS (SELECT file_name, count(*) AS n_tokens, count(*) FILTER (WHERE term IN ({vocab})) AS n_known FROM toks GROUP BY file_name)
+SELECT f.file_name, coalesce(n_tokens, 0)::BIGINT AS n_tokens, coalesce(n_known, 0)::BIGINT AS n_known
+FROM (SELECT DISTINCT file_name FROM comment_lines) f LEFT JOIN per_file p ON f.file_name = p.file_name"""
+
+
+FEED_VOCABULARY_COVERAGE_SQL = _feed_vocabulary_coverage_sql()
