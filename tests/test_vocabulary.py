@@ -70,3 +70,14 @@ def test_empty_vocabulary_gives_empty_vectors(spark):
     df = _docs(spark, [["a"], []])
     out = vocabulary.vectorize(df, [], "tokens").collect()
     assert [len(r.features.toArray()) for r in out] == [0, 0]
+
+
+def test_first_in_order_large_k_matches_sort(spark):
+    from threadsift.operators.ordering import first_in_order
+
+    df = spark.range(0, 30_000, numPartitions=7).select(
+        (F.col("id") % 97).alias("score"), F.format_string("t%05d", "id").alias("name")
+    )
+    got = first_in_order(df, [F.desc("score"), F.asc("name")], 12_345, "pos").collect()
+    want = sorted(((r.score, r.name) for r in df.collect()), key=lambda x: (-x[0], x[1]))[:12_345]
+    assert sorted((r.pos, r.score, r.name) for r in got) == [(i, s, n) for i, (s, n) in enumerate(want)]

@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadsift.operators.ordering import first_in_order
+
 DEFAULT_MIN_DF = 5
 DEFAULT_VOCAB_SIZE = 1 << 18
 
@@ -65,16 +67,16 @@ def fit_vocabulary(
 ) -> DataFrame:
     """Terms in at least ``min_df`` documents, most frequent first (ties by term), at most ``vocab_size``.
 
-    ``term_index`` numbers the kept terms from 0 in that order.  The top-k is a
-    distributed ``orderBy().limit()``; rows are numbered only after the limit,
-    on at most ``vocab_size`` rows.
+    ``term_index`` numbers the kept terms from 0 in that order.  Small limits
+    use a take-ordered top-k; large ones number range-partitioned rows (see
+    ``ordering.first_in_order``), so no single task receives every partition's
+    candidates.
     """
     stats = term_statistics(tf_long).where(F.col("doc_count") >= min_df)
-    top = stats.orderBy(F.desc("term_count"), F.asc("term")).limit(vocab_size)
-    order = Window.orderBy(F.desc("term_count"), F.asc("term"))
+    top = first_in_order(stats, [F.desc("term_count"), F.asc("term")], vocab_size, "term_index")
     return top.select(
         "term",
-        (F.row_number().over(order) - 1).cast("int").alias("term_index"),
+        F.col("term_index").cast("int").alias("term_index"),
         F.col("term_count").cast("bigint").alias("term_count"),
         F.col("doc_count").cast("bigint").alias("doc_count"),
     )
