@@ -115,8 +115,17 @@ def empty_token_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) stating what the cleaning jobs return, over views
-# named after the tables.  DuckDB lowercases a final capital sigma to σ, so the
-# reference first applies the Unicode final-sigma rule that Spark's lower() follows.
+# named after the tables.  DuckDB lowercases every capital sigma to σ, so the
+# reference first marks a final sigma by the Unicode rule that Spark's lower()
+# follows: preceded by a cased letter, and not followed by one, with
+# case-ignorable characters skipped on both sides.
+_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+# Case-ignorable: marks, format characters, modifier letters and symbols, and
+# the word-internal punctuation ' . : · ‘ ’ ․ and their variants.
+_CASE_IGNORABLE = (
+    r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}\x{27}.:\x{B7}\x{387}\x{55F}\x{5F4}\x{2018}\x{2019}"
+    r"\x{2024}\x{2027}\x{FE13}\x{FE52}\x{FE55}\x{FF07}\x{FF0E}\x{FF1A}"
+)
 
 
 def _duckdb_cleaner(source: str, keys: str, text: str, compat: bool = False) -> str:
@@ -130,8 +139,10 @@ def _duckdb_cleaner(source: str, keys: str, text: str, compat: bool = False) ->
 c1 AS (SELECT {keys}, {text} AS body, replace(replace({text}, chr(10), ' '), chr(9), ' ') AS t1 FROM {source}),
 c2 AS (SELECT *, regexp_replace(t1, 'http[^ ]* ?', '', 'g') AS t2 FROM c1),
 c3 AS (SELECT *, translate(t2, '()[]{{}}"“”', '         ') AS t3 FROM c2),
-c4 AS (SELECT *, lower(regexp_replace(trim(regexp_replace(t3, '[\t\n\x0B\f\r\x1C-\x1F\x85\p{{Z}}]+', ' ', 'g')),
-                 '(\p{{L}}\p{{M}}*)Σ(\P{{L}}|$)', '\1ς\2', 'g')) AS t4 FROM c3),
+c4a AS (SELECT *, regexp_replace(trim(regexp_replace(t3, '[\t\n\x0B\f\r\x1C-\x1F\x85\p{{Z}}]+', ' ', 'g')),
+                 '([{_CASED}][{_CASE_IGNORABLE}]*)Σ', '\1' || chr(57344), 'g') AS t4a FROM c3),
+c4 AS (SELECT *, replace(lower(regexp_replace(t4a, chr(57344) || '([{_CASE_IGNORABLE}]*[{_CASED}])', 'Σ\1', 'g')),
+                 chr(57344), 'ς') AS t4 FROM c4a),
 c5 AS (SELECT *, CASE WHEN t4 IS NULL THEN NULL ELSE regexp_replace(
           list_reduce(list_prepend(t4, list_distinct(regexp_extract_all(t4, '([^{w} *+|^$\\]) ', 1))),
                       lambda s, c: replace(s, c, CASE WHEN c IN ('.', '?') THEN ' ' || c || ' ' ELSE ' ' || c END)),
