@@ -40,69 +40,65 @@ def comment_thread_depth(comments: DataFrame, checkpoint: bool | None = None) ->
     to an ancestor and the distance to it, and each round replaces the pointer
     with the ancestor's own pointer, doubling the distance covered.  A chain of
     length L resolves in about log2(L) rounds; a round that resolves nothing
-    leaves only cycles and their descendants, which stay null.  Resolved rows
-    leave the working set, and each round's working set is checkpointed to cut
-    the lineage.  By default that happens when the session has a checkpoint
-    folder; without one the working sets are persisted instead.
+    leaves only cycles and their descendants, which stay null.
+
+    Each round joins only the shrinking working set, with inner joins, so
+    adaptive execution can broadcast it once it is small instead of shuffling
+    the resolved comments.  Resolved comments are kept as one part per round
+    and never rewritten.  Parts and working sets are checkpointed to cut the
+    lineage when the session has a checkpoint folder, and persisted otherwise.
     """
     spark = comments.sparkSession
     if checkpoint is None:
         checkpoint = bool(spark.sparkContext.getCheckpointDir())
-    held: list[DataFrame] = []
 
     def cut(df: DataFrame) -> DataFrame:
         if checkpoint:
             return df.checkpoint()
         df = df.persist()
-        held.append(df)
+        df.count()
         return df
 
     nodes = latest_versions(comments.select("id", "parent_id", "retrieved_on"), "id", "retrieved_on", ["parent_id"])
-    nodes = nodes.select(
-        "id",
-        F.when(F.col("parent_id").startswith(THREAD_PREFIX), F.lit("root"))
-        .when(F.col("parent_id").startswith(COMMENT_PREFIX), F.lit("reply"))
-        .otherwise(F.lit("dead"))
-        .alias("kind"),
-        F.substring("parent_id", 4, 1 << 30).alias("parent"),
+    nodes = cut(
+        nodes.select(
+            "id",
+            F.when(F.col("parent_id").startswith(THREAD_PREFIX), F.lit("root"))
+            .when(F.col("parent_id").startswith(COMMENT_PREFIX), F.lit("reply"))
+            .alias("kind"),
+            F.substring("parent_id", 4, 1 << 30).alias("parent"),
+        )
     )
-    ids = nodes.select(F.col("id").alias("parent"))
-    # A reply whose parent is not in the dump is dead.
-    replies = nodes.where(F.col("kind") == "reply")
-    known = replies.join(ids, "parent", "left_semi")
     roots = nodes.where(F.col("kind") == "root").select("id", F.lit(1).alias("depth"), F.col("id").alias("root_id"))
-
-    # Working set: unresolved replies with (ancestor, distance to it).
-    active = known.select("id", F.col("parent").alias("anc"), F.lit(1).alias("dist"))
-    resolved = roots
-    active = cut(active)
-    resolved = cut(resolved)
-    pending_before = active.count()
-    while pending_before > 0:
-        anc_resolved = resolved.select(F.col("id").alias("anc"), F.col("depth").alias("anc_depth"), F.col("root_id").alias("anc_root"))
-        anc_active = active.select(F.col("id").alias("anc"), F.col("anc").alias("anc_anc"), F.col("dist").alias("anc_dist"))
-        step = active.join(anc_resolved, "anc", "left").join(anc_active, "anc", "left")
-        newly = step.where(F.col("anc_depth").isNotNull()).select(
-            "id", (F.col("dist") + F.col("anc_depth")).alias("depth"), F.col("anc_root").alias("root_id")
+    parts = [roots]
+    # Working set: unresolved replies with (ancestor, distance to it).  A reply whose
+    # parent is not in the dump drops out in the first round, as does any comment
+    # whose ancestor drops out.
+    active = cut(nodes.where(F.col("kind") == "reply").select("id", F.col("parent").alias("anc"), F.lit(1).alias("dist")))
+    pending = active.count()
+    while pending > 0:
+        resolved = parts[0]
+        for part in parts[1:]:
+            resolved = resolved.unionByName(part)
+        anc_resolved = resolved.select(F.col("id").alias("anc"), F.col("depth").alias("anc_depth"), F.col("root_id"))
+        newly = cut(
+            active.join(anc_resolved, "anc", "inner").select("id", (F.col("dist") + F.col("anc_depth")).alias("depth"), "root_id")
         )
-        still = step.where(F.col("anc_depth").isNull() & F.col("anc_anc").isNotNull()).select(
-            "id", F.col("anc_anc").alias("anc"), (F.col("dist") + F.col("anc_dist")).alias("dist")
+        anc_active = active.select(F.col("id").alias("anc"), F.col("anc").alias("next_anc"), F.col("dist").alias("next_dist"))
+        still = cut(
+            active.join(anc_active, "anc", "inner").select(
+                "id", F.col("next_anc").alias("anc"), (F.col("dist") + F.col("next_dist")).alias("dist")
+            )
         )
-        resolved = resolved.unionByName(newly)
+        parts.append(newly)
+        remaining = still.count()
         active = still
-        resolved = cut(resolved)
-        active = cut(active)
-        pending = active.count()
-        n_new = pending_before - pending
-        if n_new == 0:
-            # Nothing resolved in this round: the rest sit on or below a cycle.
+        if remaining == pending:
+            # Nothing resolved or dropped in this round: the rest sit on or below a cycle.
             break
-        pending_before = pending
+        pending = remaining
+    resolved = parts[0]
+    for part in parts[1:]:
+        resolved = resolved.unionByName(part)
     out = nodes.select("id").join(resolved, "id", "left")
-    out = out.select("id", F.col("depth").cast("int").alias("depth"), "root_id")
-    if held:
-        out = cut(out)
-        out.count()
-        for df in held[:-1]:
-            df.unpersist()
-    return out
+    return out.select("id", F.col("depth").cast("int").alias("depth"), "root_id")
