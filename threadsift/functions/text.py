@@ -126,15 +126,21 @@ def unigrams(phrases: Column) -> Column:
     return F.coalesce(F.flatten(phrases), F.array().cast("array<string>"))
 
 
+def _join_words(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: F.concat(x, F.lit("_"), y))
+
+
 def ngrams(phrases: Column, n: int, compat: bool = False) -> Column:
     """Adjacent n-word runs within each phrase, joined with ``_``; empty for a null text.
 
+    A phrase of k words gives max(k - n + 1, 0) n-grams.  They are built by
+    zipping the phrase with itself shifted by one word (and two for trigrams).
     Under ``compat`` the last trigram of each phrase drops the last character
     of its middle word, as the original cleaner's slicing did.
     """
 
     def per_phrase(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - n + 1, F.lit(0)))
+        count = F.greatest(F.size(words) - n + 1, F.lit(0))
         if compat and n == 3:
 
             def gram(first: Column, i: Column) -> Column:
@@ -143,12 +149,11 @@ def ngrams(phrases: Column, n: int, compat: bool = False) -> Column:
                 middle = F.when(last_in_phrase, F.left(middle, F.length(middle) - 1)).otherwise(middle)
                 return F.concat_ws("_", first, middle, words[i + 2])
 
-        else:
-
-            def gram(_: Column, i: Column) -> Column:
-                return F.concat_ws("_", F.slice(words, i + 1, n))
-
-        return F.transform(starts, gram)
+            return F.transform(F.slice(words, 1, count), gram)
+        grams = F.slice(words, 1, count)
+        for shift in range(1, n):
+            grams = _join_words(grams, F.slice(words, shift + 1, count))
+        return grams
 
     return F.coalesce(F.flatten(F.transform(phrases, per_phrase)), F.array().cast("array<string>"))
 
