@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadsift.operators import cleaning
 
-# Hand-traced cases: input, then under the original rules (compat) the parsed
+# Hand-traced cases: input, then under the legacy rules (compat) the parsed
 # text, unigrams, bigrams and trigrams, each array joined by spaces.
 GOLDEN_COMPAT = [
     ("The quick brown fox", "the quick brown fox", "the quick brown fox", "the_quick quick_brown brown_fox", "the_quick_brown quick_brow_fox"),

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same multiset of rows as DuckDB running it."""
+"""Every query that has expected-result SQL returns the same multiset of rows as DuckDB running it."""
 
 import pytest
 
@@ -8,7 +8,7 @@ from threadsift.plans import dump_jobs, feed_jobs, label_jobs, sql_functions, te
 
 T, L, D, FJ, V = text_jobs, label_jobs, dump_jobs, feed_jobs, vocabulary_jobs
 
-REFERENCES = {
+EXPECTED = {
     "flatten_lines": (T.flatten_lines, T.FLATTEN_LINES_SQL),
     "strip_urls": (T.strip_urls, T.STRIP_URLS_SQL),
     "strip_brackets_quotes": (T.strip_brackets_quotes, T.STRIP_BRACKETS_QUOTES_SQL),
@@ -67,8 +67,8 @@ REFERENCES = {
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCES))
-def test_matches_reference(spark, scale, name):
-    job, sql = REFERENCES[name]
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_matches_expected_sql(spark, scale, name):
+    job, sql = EXPECTED[name]
     folder = tables(scale)
     assert rows(job(spark, folder)) == duck_rows(duck(folder), sql)

@@ -8,7 +8,7 @@ would copy the earlier steps into the plan many times over.
 
 Two modes exist.  The default mode treats Unicode letters, marks and digits as
 word characters and builds every n-gram whole.  ``compat=True`` reproduces the
-original course-project cleaner token for token: only ``a-z`` and ``0-9`` are
+legacy token rules, kept so that existing feature tables can be rebuilt: only ``a-z`` and ``0-9`` are
 word characters, the last trigram of each phrase loses the last character of
 its middle word, and empty n-gram groups add empty-string tokens.
 """
@@ -136,7 +136,7 @@ def ngrams(phrases: Column, n: int, compat: bool = False) -> Column:
     A phrase of k words gives max(k - n + 1, 0) n-grams.  They are built by
     zipping the phrase with itself shifted by one word (and two for trigrams).
     Under ``compat`` the last trigram of each phrase drops the last character
-    of its middle word, as the original cleaner's slicing did.
+    of its middle word, as the legacy tokens do.
     """
 
     def per_phrase(words: Column) -> Column:
@@ -164,7 +164,7 @@ def combine_ngrams(uni: Column, bi: Column, tri: Column) -> Column:
 
 
 def combine_ngrams_compat(uni: Column, bi: Column, tri: Column, text: Column) -> Column:
-    """The original token bag: the three groups joined with spaces and split on single spaces.
+    """The legacy token bag: the three groups joined with spaces and split on single spaces.
 
     Each empty group therefore adds one empty-string token.  A null text gives an empty bag.
     """

@@ -119,7 +119,7 @@ def ngram_tokens(df: DataFrame, text_col: str, out_col: str = "tokens", compat:
 
     By default no token is empty and a null or wordless text gives ``[]``.
     Under ``compat`` each empty group adds an empty-string token, as the
-    original job's join-and-split did.
+    legacy join-and-split token bag does.
     """
     df = _phrases(df, text_col, compat)
     p = F.col(_PHRASES)

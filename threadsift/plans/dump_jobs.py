@@ -68,7 +68,7 @@ def submission_preview_images(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB) for the dump jobs.
+# Expected results as DuckDB SQL for the dump jobs.
 
 PROJECT_SUBMISSIONS_SQL = "SELECT id AS submission_id, title FROM submissions"
 PROJECT_COMMENTS_SQL = "SELECT id, body, created_utc, link_id, author_flair_text FROM comments"

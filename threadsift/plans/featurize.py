@@ -34,7 +34,7 @@ def featurize(
 ) -> DataFrame:
     """Run the feature job on the labelled CSV at ``prepared_csv`` and return the feature table.
 
-    ``compat=True`` uses the original job's token bags (empty-string tokens,
+    ``compat=True`` uses the legacy token bags (empty-string tokens,
     truncated last trigram, ASCII word characters).  ``binary=True`` stores
     1.0 for every known term instead of its count.
     """

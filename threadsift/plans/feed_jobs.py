@@ -49,7 +49,7 @@ def merge_comment_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.merge_comment_updates(dump, records)
 
 
-# Reference SQL (DuckDB) for the feed jobs.  A line parses when it is valid
+# Expected results as DuckDB SQL for the feed jobs.  A line parses when it is valid
 # JSON whose top level is an object; the typed keys are then checked on the
 # JSON type of their value.
 

@@ -79,7 +79,7 @@ def labelling_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the label jobs, over views named after the tables.
+# Expected results as DuckDB SQL for the label jobs, over views named after the tables.
 
 LABEL_POSITIVE_SQL = "SELECT Input_id, labeldjt, coalesce(labeldjt = 1, false) AS positive FROM comment_labels"
 LABEL_NEGATIVE_SQL = "SELECT Input_id, labeldjt, coalesce(labeldjt = -1, false) AS negative FROM comment_labels"

@@ -3,9 +3,9 @@
 ``register_text_functions`` creates temporary SQL functions in the session:
 
 * ``sanitize(body STRING)`` returns ``STRUCT<parsed_text, unigrams, bigrams,
-  trigrams>`` exactly as the original cleaner computed them (ASCII word
+  trigrams>`` under the legacy token rules (ASCII word
   characters, truncated last trigram per phrase);
-* ``convert(s)`` turns that struct into the original job's token bag: the
+* ``convert(s)`` turns that struct into the legacy token bag: the
   three n-gram groups joined with spaces and split on single spaces.
 
 Each cleaner step is its own SQL function.  Spark evaluates a SQL function's
@@ -103,7 +103,7 @@ def sql_text_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select_tokens_sql(spark, join_submission_titles(spark, tables_dir))
 
 
-def _sql_text_functions_reference() -> str:
+def _sql_text_functions_expected() -> str:
     from threadsift.plans.label_jobs import JOIN_SUBMISSION_TITLES_SQL
     from threadsift.plans.text_jobs import _duckdb_cleaner, _duckdb_tokens
 
@@ -111,5 +111,5 @@ def _sql_text_functions_reference() -> str:
     return f"WITH {_duckdb_cleaner(source, 'id, labeldjt', 'body', compat=True)}\nSELECT id, labeldjt, {_duckdb_tokens(True)} AS body FROM c9"
 
 
-# Reference SQL (DuckDB): the original job's token bags of the prepared rows.
-SQL_TEXT_FUNCTIONS_SQL = _sql_text_functions_reference()
+# Expected results as DuckDB SQL: the legacy token bags of the prepared rows.
+SQL_TEXT_FUNCTIONS_SQL = _sql_text_functions_expected()

@@ -52,7 +52,7 @@ def sanitize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sanitize_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As ``sanitize``, reproducing the original cleaner's tokens."""
+    """As ``sanitize``, under the legacy token rules."""
     return _sanitized(spark, tables_dir, True).select("id", "parsed_text", "unigrams", "bigrams", "trigrams")
 
 
@@ -84,7 +84,7 @@ def combine_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combine_ngrams_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``id`` and the original job's token bag, empty-string tokens included."""
+    """``id`` and the legacy token bag, empty-string tokens included."""
     return comment_tokens(spark, tables_dir, compat=True)
 
 
@@ -114,9 +114,9 @@ def empty_token_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.where(F.size("tokens") == 0).select("id", "body")
 
 
-# Reference SQL (DuckDB) stating what the cleaning jobs return, over views
+# Expected results as DuckDB SQL for the cleaning jobs, over views
 # named after the tables.  DuckDB lowercases every capital sigma to σ, so the
-# reference first marks a final sigma by the Unicode rule that Spark's lower()
+# SQL first marks a final sigma by the Unicode rule that Spark's lower()
 # follows: preceded by a cased letter, and not followed by one, with
 # case-ignorable characters skipped on both sides.
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"

@@ -37,7 +37,7 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_vocabulary_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vocabulary of the original job's token bags, where the empty string is a term."""
+    """The vocabulary of the legacy token bags, where the empty string is a term."""
     return vocabulary.fit_vocabulary(labelled_term_frequencies(spark, tables_dir, compat=True))
 
 
@@ -121,7 +121,7 @@ def featurize_with_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary.vectorize(docs, vocab, "body").select("id", "labeldjt", "body", "features")
 
 
-# Reference SQL (DuckDB) for the vocabulary jobs.
+# Expected results as DuckDB SQL for the vocabulary jobs.
 
 
 def _labelled_docs_sql(compat: bool = False) -> str:
