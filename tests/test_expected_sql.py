@@ -63,6 +63,7 @@ EXPECTED = {
     "sql_text_functions": (sql_functions.sql_text_functions, sql_functions.SQL_TEXT_FUNCTIONS_SQL),
     "stance_by_subreddit": (L.stance_by_subreddit, L.STANCE_BY_SUBREDDIT_SQL),
     "feed_vocabulary_coverage": (V.feed_vocabulary_coverage, V.FEED_VOCABULARY_COVERAGE_SQL),
+    "comment_length_by_label": (V.comment_length_by_label, V.COMMENT_LENGTH_BY_LABEL_SQL),
 }
 
 

@@ -230,3 +230,25 @@ FROM (SELECT DISTINCT file_name FROM comment_lines) f LEFT JOIN per_file p ON f.
 
 
 FEED_VOCABULARY_COVERAGE_SQL = _feed_vocabulary_coverage_sql()
+
+
+def comment_length_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labeldjt value (null included): labelled documents and their token-bag sizes.
+
+    If one stance had much longer comments, bag size alone would predict the
+    label; this report shows whether it does.  One aggregation, combined map-side.
+    """
+    docs = labelled_documents(spark, tables_dir).select("labeldjt", F.size("tokens").alias("n"))
+    return docs.groupBy("labeldjt").agg(
+        F.count(F.lit(1)).alias("n_documents"),
+        F.sum("n").cast("bigint").alias("n_tokens"),
+        F.min("n").cast("int").alias("min_tokens"),
+        F.max("n").cast("int").alias("max_tokens"),
+        F.avg("n").alias("mean_tokens"),
+    )
+
+
+COMMENT_LENGTH_BY_LABEL_SQL = f"""WITH {_labelled_docs_sql()}
+SELECT labeldjt, count(*) AS n_documents, sum(len(tokens))::BIGINT AS n_tokens, min(len(tokens))::INTEGER AS min_tokens,
+       max(len(tokens))::INTEGER AS max_tokens, avg(len(tokens)) AS mean_tokens
+FROM docs GROUP BY labeldjt"""
