@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from conftest import tables
 from threadsift.operators import sketches
