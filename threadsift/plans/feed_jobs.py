@@ -93,7 +93,8 @@ INGEST_COMMENT_FEED_SQL = (
 )
 FEED_FILE_SUMMARY_SQL = f"""WITH {PARSED_FEED_SQL}
 SELECT file_name, count(*) AS n_lines, count(reason) AS n_bad, count(*) FILTER (WHERE reason = 'unparsable') AS n_unparsable,
-       count(*) FILTER (WHERE reason = 'type') AS n_type, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+       count(*) FILTER (WHERE reason = 'type') AS n_type,
+       timezone('UTC', min(arrived_at)) AS first_arrival, timezone('UTC', max(arrived_at)) AS last_arrival
 FROM p2 GROUP BY file_name"""
 JSON_KEY_COVERAGE_SQL = f"""WITH {PARSED_FEED_SQL}
 SELECT e.key AS key, count(*) AS n_lines, count(*) FILTER (WHERE e.type = 'NULL') AS n_null,
