@@ -14,9 +14,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,29 +44,47 @@ def approx_distinct_terms_by_group(
 
 
 def _misra_gries(capacity: int):
-    """A ``mapInPandas`` function emitting one partition's Misra-Gries summary.
+    """A ``mapInArrow`` function emitting one partition's Misra-Gries summary.
 
+    Counting and merging run in Arrow's C++ kernels on whole batches.  A
+    summary is pruned whenever the held counters exceed four times
+    ``capacity``; every prune removes at least (capacity + 1) times the count
+    it subtracts, so the error bound holds however often it runs.
     Self-contained, so that it is shipped to the Python workers by value.
     """
+    import pyarrow as pa
+    import pyarrow.compute as pc
 
-    def prune(counts: pd.Series) -> pd.Series:
+    def merge(parts: list) -> pa.Table:
+        if len(parts) == 1:
+            return parts[0]
+        summed = pa.concat_tables(parts).group_by("term").aggregate([("count", "sum")])
+        return pa.table({"term": summed["term"], "count": summed["count_sum"]})
+
+    def prune(table: pa.Table) -> pa.Table:
         # Keep the ``capacity`` largest counters, lowered by the next largest count.
-        if len(counts) <= capacity:
-            return counts
-        ordered = counts.sort_values(ascending=False, kind="stable")
-        kept = ordered.iloc[:capacity] - ordered.iloc[capacity]
-        return kept[kept > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
+        if table.num_rows <= capacity:
+            return table
+        order = pc.sort_indices(table, sort_keys=[("count", "descending")])
+        threshold = table["count"].take(order[capacity : capacity + 1])[0]
+        top = table.take(order[:capacity])
+        lowered = pc.subtract(top["count"], threshold)
+        return pa.table({"term": top["term"], "count": lowered}).filter(pc.greater(lowered, 0))
+
+    def summarize(batches):
+        parts, held = [], 0
         for batch in batches:
-            part = batch["term"].value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts = prune(counts)
-        if counts is not None:
-            counts = prune(counts)
-            yield pd.DataFrame({"term": counts.index.astype(object), "count": counts.to_numpy(dtype="int64")})
+            if batch.num_rows == 0:
+                continue
+            counted = pc.value_counts(batch.column(0))
+            part = pa.table({"term": counted.field("values"), "count": counted.field("counts")})
+            parts.append(part)
+            held += part.num_rows
+            if held > 4 * capacity:
+                parts = [prune(merge(parts))]
+                held = parts[0].num_rows
+        if parts:
+            yield from prune(merge(parts)).to_batches()
 
     return summarize
 
@@ -79,7 +96,7 @@ def approx_top_terms(df: DataFrame, tokens_col: str = "tokens", k: int = 100, ca
     N / (capacity + 1), N being all tokens.  ``capacity`` must exceed ``k``.
     """
     tokens = df.select(F.explode_outer(F.col(tokens_col)).alias("term")).where(F.col("term").isNotNull())
-    summaries = tokens.mapInPandas(_misra_gries(capacity), "term string, count long")
+    summaries = tokens.mapInArrow(_misra_gries(capacity), "term string, count long")
     merged = summaries.groupBy("term").agg(F.sum("count").alias("count"))
     top = merged.orderBy(F.desc("count"), F.asc("term")).limit(k)
     return top.select("term", F.col("count").cast("double").alias("est_count"))
