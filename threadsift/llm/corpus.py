@@ -14,16 +14,22 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's checkpoint folder, which every executor can read.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which every executor can read.
 
-    The folder is the one that ``spark.checkpoint.dir`` names.  Only a session on
-    this machine alone may go without one; it gets a fresh temporary folder.
+    It is the one that ``spark.checkpoint.dir`` names.  Only a session on this
+    machine alone may go without one; it gets a fresh temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that losing an executor loses none of it."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
