@@ -11,12 +11,13 @@ from tokenizers import Tokenizer
 
 from threadsift.llm import packing
 
-PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+FOLDER = os.environ.get("TOKENIZER_DIR", "")
+PATH = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(PATH)
+    found = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     found.encode_special_tokens = True
     return found
 
@@ -27,11 +28,11 @@ def texts():
     return [None, "", " ", "a" * 300, *("".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(300))]
 
 
-def test_remembered_words_give_the_tokenizers_ids(tokenizer):
-    with open(PATH, encoding="utf-8") as file:
-        encoder = packing.Encoder(file.read())
+def test_rank_file_gives_the_same_ids_as_the_tokenizer_file(tokenizer):
+    with open(PATH, "rb") as file:
+        encoder = packing.encoder(file.read())
     for text in filter(None, texts()):
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert encoder.encode_to_numpy(text, disallowed_special=()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_pieces_rebuild_documents_and_fill_sequences(spark, tokenizer):

@@ -10,8 +10,8 @@ Pieces then find their place by their length and their number within it.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -19,9 +19,9 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from threadsift.llm import corpus
 
@@ -31,37 +31,15 @@ ROUNDS = 60
 GROWTH = 0.2
 #: A pattern must fill this share of a sequence; pieces that no such pattern takes are left to best fit.
 FILLED = 0.99
-#: Encoded words that a worker remembers at most.
-MEMORY = 500_000
-
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Stretches that a byte-level tokenizer never joins: a word with the space before it, or white space.
-_STRETCH = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-
-
-class Encoder(dict):
-    """Token ids of a text as little-endian 32-bit numbers, remembering the words already seen."""
-
-    def __init__(self, tokenizer: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, stretch: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(stretch, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(stretch) <= 64:
-            if len(self) >= MEMORY:
-                self.clear()
-            self[stretch] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _STRETCH.findall(text)))
+#: How a byte-level tokenizer parts a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> Encoder:
-    return Encoder(tokenizer)
+def encoder(ranks: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content: a line for each token, its bytes in base 64 and its id."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -72,15 +50,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     ``length``, ``ids_crc32`` of the ids as little-endian 32-bit numbers, and
     ``ids`` on request.  A null or empty text is its closing id alone.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
+    with open(tokenizer_path, "rb") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(sent.value)
+        encode = encoder(sent.value).encode_to_numpy
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]):
-                ids = encoder.encode(text or "") + END_OF_TEXT.to_bytes(4, "little")
+                ids = encode(text or "", disallowed_special=()).astype("<u4").tobytes() + END_OF_TEXT.to_bytes(4, "little")
                 first = (len(ids) // 4 - 1) % capacity + 1
                 ends = range(4 * first, len(ids) + 1, 4 * capacity)
                 for piece, end in enumerate(ends):
@@ -197,10 +175,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as token pieces in sequences of 2,048, with the tokenizer file in the folder that TOKENIZER_DIR names."""
+    """All documents as token pieces in sequences of 2,048, with the rank file in the folder that TOKENIZER_DIR names."""
     return pack_texts(corpus.documents(spark, tables_dir))
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
     """``docs`` tokenised with the byte-level vocabulary of TOKENIZER_DIR and packed."""
-    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
