@@ -8,6 +8,7 @@ is built from Spark SQL functions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,8 +112,13 @@ def ablation(entries: DataFrame, policy: str = "v1") -> DataFrame:
 
 
 def keep_passing(docs: DataFrame, policy: str = "v1") -> DataFrame:
-    """The rows of ``docs`` that a policy accepts, unchanged."""
-    return ledger(docs).where(passes(policy)).select("row.*")
+    """The rows of ``docs`` that a policy accepts, unchanged.
+
+    The ledger passes a node that counts its rows.  Without it, the filter would
+    move below the measurements and spell out each of them wherever it is used.
+    """
+    counted = ledger(docs).observe(f"quality_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("n_documents"))
+    return counted.where(passes(policy)).select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
