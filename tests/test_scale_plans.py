@@ -26,13 +26,12 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     assert latest.count() == 20_001
 
 
-def test_large_top_k_is_not_merged_in_one_task(spark):
+def test_top_k_is_not_merged_in_one_task(spark):
     df = spark.range(0, 50_000, numPartitions=5).select(F.col("id").alias("v"))
-    big = ordering.first_in_order(df, [F.desc("v")], ordering.TAKE_ORDERED_MAX + 1, "pos")
-    small = ordering.first_in_order(df, [F.desc("v")], 100, "pos")
-    assert "TakeOrderedAndProject" not in _physical(big)
-    assert "TakeOrderedAndProject" in _physical(small)
-    assert big.where(F.col("pos") == 0).first().v == 49_999
+    for k in (100, 10_001):
+        top = ordering.first_in_order(df, [F.desc("v")], k, "pos")
+        assert "TakeOrderedAndProject" not in _physical(top)
+        assert top.where(F.col("pos") == 0).first().v == 49_999 and top.count() == k
 
 
 def test_scans_read_only_needed_columns(spark):

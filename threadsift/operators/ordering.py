@@ -7,37 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this k, a take-ordered top-k is used: every partition sends at most k
-# rows to the final merge.  Beyond it that merge would grow with k times the
-# number of partitions, so rows are range-partitioned and numbered instead.
-TAKE_ORDERED_MAX = 10_000
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint to the session's checkpoint folder when it has one, otherwise persist."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    df = df.persist()
-    df.count()
-    return df
+from threadsift.sources.catalog import stored
 
 
 def first_in_order(df: DataFrame, order: Sequence[Column], k: int, index_col: str) -> DataFrame:
     """Rows of ``df`` whose position in ``order`` is below ``k``, with that position in ``index_col``.
 
-    ``order`` must be a total order (no ties), so the result is exact.  For
-    large ``k`` the rows are range-partitioned and sorted on ``order``; each
-    partition's size gives its offset (one row per partition, broadcast), and
-    a row's position is its partition offset plus its place in the partition.
+    ``order`` must be a total order (no ties), so the result is exact.  Rows are
+    range-partitioned and sorted on ``order``; each partition's size gives its
+    offset (one row per partition, broadcast), and a row's position is its
+    partition offset plus its place in the partition.
     """
-    order = list(order)
-    if k <= TAKE_ORDERED_MAX:
-        top = df.orderBy(*order).limit(k)
-        return top.select("*", (F.row_number().over(Window.orderBy(*order)) - 1).alias(index_col))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = _materialize(
-        ranged.select("*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mid"))
-    )
+    tagged = stored(ranged.select("*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mid")))
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

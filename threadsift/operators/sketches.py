@@ -1,36 +1,38 @@
 """Approximate corpus statistics that stay cheap on very large comment dumps.
 
-* Distinct terms: HyperLogLog sketches (``hll_sketch_agg``), merged map-side;
-  a sketch of 2^lg_k 4-bit registers has a relative standard error of about
+* Distinct terms: HyperLogLog sketches (``hll_sketch_agg``); a sketch of
+  2^lg_k 4-bit registers has a relative standard error of about
   1.04 / sqrt(2^lg_k).
-* Heavy hitters: mergeable Misra-Gries summaries.  Every partition counts its
-  own tokens, keeps its ``capacity`` largest counters and subtracts the next
-  count, so each counter underestimates by at most (partition tokens) /
-  (capacity + 1).  Summaries are summed per term across partitions, which
-  bounds the total error by N / (capacity + 1) for N tokens; only
-  ``capacity`` rows per partition are shuffled.
-* Quantiles: ``percentile_approx``, whose answers are elements of the data.
+* Heavy hitters: Spark's frequent-items sketches (``approx_top_k_accumulate``).
+* Quantiles: exact, from the number of rows of each value.
+
+Sketches of single partitions are first merged in ``MERGERS`` groups, so no task
+receives one from every partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Sketch sizes: 2^16 registers (about 0.4% standard error) for the corpus,
 # 2^14 (about 0.8%) per group, where there are many sketches.
 DISTINCT_LG_K = 16
 GROUP_DISTINCT_LG_K = 14
-QUANTILE_ACCURACY = 10_000
+MERGERS = 64
+
+
+def _merger() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(MERGERS)).alias("merger")
 
 
 def approx_distinct_terms(df: DataFrame, tokens_col: str = "tokens", lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """One row, ``n_terms``: estimated distinct tokens over all rows."""
     terms = df.select(F.explode_outer(F.array_distinct(F.col(tokens_col))).alias("term"))
-    sketch = F.hll_sketch_agg(F.col("term"), lg_k)
-    return terms.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("n_terms"))
+    merged = terms.groupBy(_merger()).agg(F.hll_sketch_agg(F.col("term"), lg_k).alias("sketch"))
+    return merged.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("double").alias("n_terms"))
 
 
 def approx_distinct_terms_by_group(
@@ -43,68 +45,24 @@ def approx_distinct_terms_by_group(
     return agg.where(F.col("__n") > 0).select(group_col, F.col("n_terms").cast("double").alias("n_terms"))
 
 
-def _misra_gries(capacity: int):
-    """A ``mapInArrow`` function emitting one partition's Misra-Gries summary.
-
-    Counting and merging run in Arrow's C++ kernels on whole batches.  A
-    summary is pruned whenever the held counters exceed four times
-    ``capacity``; every prune removes at least (capacity + 1) times the count
-    it subtracts, so the error bound holds however often it runs.
-    Self-contained, so that it is shipped to the Python workers by value.
-    """
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    def merge(parts: list) -> pa.Table:
-        if len(parts) == 1:
-            return parts[0]
-        summed = pa.concat_tables(parts).group_by("term").aggregate([("count", "sum")])
-        return pa.table({"term": summed["term"], "count": summed["count_sum"]})
-
-    def prune(table: pa.Table) -> pa.Table:
-        # Keep the ``capacity`` largest counters, lowered by the next largest count.
-        if table.num_rows <= capacity:
-            return table
-        order = pc.sort_indices(table, sort_keys=[("count", "descending")])
-        threshold = table["count"].take(order[capacity : capacity + 1])[0]
-        top = table.take(order[:capacity])
-        lowered = pc.subtract(top["count"], threshold)
-        return pa.table({"term": top["term"], "count": lowered}).filter(pc.greater(lowered, 0))
-
-    def summarize(batches):
-        parts, held = [], 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            counted = pc.value_counts(batch.column(0))
-            part = pa.table({"term": counted.field("values"), "count": counted.field("counts")})
-            parts.append(part)
-            held += part.num_rows
-            if held > 4 * capacity:
-                parts = [prune(merge(parts))]
-                held = parts[0].num_rows
-        if parts:
-            yield from prune(merge(parts)).to_batches()
-
-    return summarize
-
-
-def approx_top_terms(df: DataFrame, tokens_col: str = "tokens", k: int = 100, capacity: int = 4000) -> DataFrame:
+def approx_top_terms(df: DataFrame, tokens_col: str = "tokens", k: int = 100, capacity: int = 10_000) -> DataFrame:
     """Up to ``k`` most frequent tokens with estimated counts.
 
-    Each estimate is at most the true count and at least the true count minus
-    N / (capacity + 1), N being all tokens.  ``capacity`` must exceed ``k``.
+    ``capacity`` is how many tokens a sketch tracks, and must exceed ``k``.  The
+    error of a count is within about 3 / ``capacity`` of all tokens.
     """
     tokens = df.select(F.explode_outer(F.col(tokens_col)).alias("term")).where(F.col("term").isNotNull())
-    summaries = tokens.mapInArrow(_misra_gries(capacity), "term string, count long")
-    merged = summaries.groupBy("term").agg(F.sum("count").alias("count"))
-    top = merged.orderBy(F.desc("count"), F.asc("term")).limit(k)
-    return top.select("term", F.col("count").cast("double").alias("est_count"))
-
-
-def approx_quantiles(df: DataFrame, value: str, quantiles: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """One row per quantile ``q`` with ``value``, an element of the data near rank q * n."""
-    qs = list(quantiles)
-    agg = df.agg(F.percentile_approx(F.col(value), qs, accuracy).alias("__v"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("__v").alias("value"))
-    return agg.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("value").cast("double"))
+    merged = tokens.groupBy(_merger()).agg(F.expr(f"approx_top_k_accumulate(term, {capacity})").alias("sketch"))
+    top = merged.agg(F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch")).select(F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("term"), F.col("t.count").cast("double").alias("est_count"))
+
+
+def quantiles(df: DataFrame, value: str, shares: Sequence[float]) -> DataFrame:
+    """One row per share ``q`` with ``value``: the smallest that at least ``q`` of the rows do not exceed.
+
+    Rows are counted per value first, so only distinct values meet in one task.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    reached = counts.select("value", F.sum("n").over(Window.orderBy("value")).alias("upto"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    asked = reached.select("value", "upto", "total", F.explode(F.array(*[F.lit(float(q)) for q in shares])).alias("q"))
+    return asked.where("upto >= q * total").groupBy("q").agg(F.min("value").cast("double").alias("value"))

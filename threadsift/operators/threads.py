@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadsift.operators.joins import COMMENT_PREFIX, THREAD_PREFIX, thread_id
 from threadsift.operators.versions import latest_versions
+from threadsift.sources.catalog import stored
 
 
 def comments_per_submission(comments: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def comments_per_submission(comments: DataFrame, submissions: DataFrame) -> Data
     )
 
 
-def comment_thread_depth(comments: DataFrame, checkpoint: bool | None = None) -> DataFrame:
+def comment_thread_depth(comments: DataFrame) -> DataFrame:
     """Depth of every comment in its reply tree and the id of its top-level ancestor.
 
     A comment replying to a thread (``t3_``) has depth 1 and is its own root.  A
@@ -37,30 +38,18 @@ def comment_thread_depth(comments: DataFrame, checkpoint: bool | None = None) ->
     descendants get null depth and root.
 
     Depth is found by pointer jumping: every unresolved comment keeps a pointer
-    to an ancestor and the distance to it, and each round replaces the pointer
-    with the ancestor's own pointer, doubling the distance covered.  A chain of
-    length L resolves in about log2(L) rounds; a round that resolves nothing
-    leaves only cycles and their descendants, which stay null.
+    to an ancestor and the distance to it.  A round resolves the comments whose
+    ancestor the last round resolved.  Of the others, a pointer moves on to its
+    ancestor's own while that one is still unresolved, which doubles the distance
+    covered, and waits where it was resolved just now.  A chain of length L takes
+    about log2(L) rounds; once a round resolves nothing, only cycles and their
+    descendants are left, which stay null.
 
-    Each round joins only the shrinking working set, with inner joins, so
-    adaptive execution can broadcast it once it is small instead of shuffling
-    the resolved comments.  Resolved comments are kept as one part per round
-    and never rewritten.  Parts and working sets are checkpointed to cut the
-    lineage when the session has a checkpoint folder, and persisted otherwise.
+    Each round reads only the previous round's results and the shrinking working
+    set.  Both are stored in the session's checkpoint folder.
     """
-    spark = comments.sparkSession
-    if checkpoint is None:
-        checkpoint = bool(spark.sparkContext.getCheckpointDir())
-
-    def cut(df: DataFrame) -> DataFrame:
-        if checkpoint:
-            return df.checkpoint()
-        df = df.persist()
-        df.count()
-        return df
-
     nodes = latest_versions(comments.select("id", "parent_id", "retrieved_on"), "id", "retrieved_on", ["parent_id"])
-    nodes = cut(
+    nodes = stored(
         nodes.select(
             "id",
             F.when(F.col("parent_id").startswith(THREAD_PREFIX), F.lit("root"))
@@ -71,32 +60,18 @@ def comment_thread_depth(comments: DataFrame, checkpoint: bool | None = None) ->
     )
     roots = nodes.where(F.col("kind") == "root").select("id", F.lit(1).alias("depth"), F.col("id").alias("root_id"))
     parts = [roots]
-    # Working set: unresolved replies with (ancestor, distance to it).  A reply whose
-    # parent is not in the dump drops out in the first round, as does any comment
-    # whose ancestor drops out.
-    active = cut(nodes.where(F.col("kind") == "reply").select("id", F.col("parent").alias("anc"), F.lit(1).alias("dist")))
-    pending = active.count()
-    while pending > 0:
-        resolved = parts[0]
-        for part in parts[1:]:
-            resolved = resolved.unionByName(part)
-        anc_resolved = resolved.select(F.col("id").alias("anc"), F.col("depth").alias("anc_depth"), F.col("root_id"))
-        newly = cut(
-            active.join(anc_resolved, "anc", "inner").select("id", (F.col("dist") + F.col("anc_depth")).alias("depth"), "root_id")
-        )
-        anc_active = active.select(F.col("id").alias("anc"), F.col("anc").alias("next_anc"), F.col("dist").alias("next_dist"))
-        still = cut(
-            active.join(anc_active, "anc", "inner").select(
-                "id", F.col("next_anc").alias("anc"), (F.col("dist") + F.col("next_dist")).alias("dist")
-            )
-        )
-        parts.append(newly)
-        remaining = still.count()
-        active = still
-        if remaining == pending:
-            # Nothing resolved or dropped in this round: the rest sit on or below a cycle.
+    active = stored(nodes.where(F.col("kind") == "reply").select("id", F.col("parent").alias("anc"), F.lit(1).alias("dist")))
+    while True:
+        last = parts[-1].select(F.col("id").alias("anc"), F.col("depth").alias("anc_depth"), "root_id")
+        newly = stored(active.join(last, "anc").select("id", (F.col("dist") + F.col("anc_depth")).alias("depth"), "root_id"))
+        if newly.isEmpty():
             break
-        pending = remaining
+        parts.append(newly)
+        rest = active.join(last, "anc", "left_anti")
+        further = rest.select(F.col("id").alias("anc"), F.col("anc").alias("next_anc"), F.col("dist").alias("next_dist"))
+        moved = rest.join(further, "anc").select("id", F.col("next_anc").alias("anc"), (F.col("dist") + F.col("next_dist")).alias("dist"))
+        waiting = rest.join(newly.select(F.col("id").alias("anc")), "anc", "left_semi").select("id", "anc", "dist")
+        active = stored(moved.unionByName(waiting))
     resolved = parts[0]
     for part in parts[1:]:
         resolved = resolved.unionByName(part)

@@ -67,10 +67,9 @@ def fit_vocabulary(
 ) -> DataFrame:
     """Terms in at least ``min_df`` documents, most frequent first (ties by term), at most ``vocab_size``.
 
-    ``term_index`` numbers the kept terms from 0 in that order.  Small limits
-    use a take-ordered top-k; large ones number range-partitioned rows (see
-    ``ordering.first_in_order``), so no single task receives every partition's
-    candidates.
+    ``term_index`` numbers the kept terms from 0 in that order.  Rows are
+    numbered by range (see ``ordering.first_in_order``), so no single task
+    receives every partition's candidates.
     """
     stats = term_statistics(tf_long).where(F.col("doc_count") >= min_df)
     top = first_in_order(stats, [F.desc("term_count"), F.asc("term")], vocab_size, "term_index")
@@ -82,11 +81,8 @@ def fit_vocabulary(
     )
 
 
-def vocabulary_terms(vocabulary: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> list[str]:
-    """The vocabulary's terms in index order, fetched to the driver after a size check."""
-    n = vocabulary.count()
-    if n > vocab_size:
-        raise ValueError(f"vocabulary has {n} terms, more than the limit of {vocab_size}")
+def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
+    """The vocabulary's terms in index order, on the driver; ``fit_vocabulary``'s ``vocab_size`` bounds their number."""
     return [r.term for r in vocabulary.orderBy("term_index").select("term").collect()]
 
 

@@ -25,4 +25,4 @@ def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_token_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = comment_tokens(spark, tables_dir, columns=()).select(F.size("tokens").alias("n_tokens"))
-    return sketches.approx_quantiles(sizes, "n_tokens", TOKEN_COUNT_QUANTILES)
+    return sketches.quantiles(sizes, "n_tokens", TOKEN_COUNT_QUANTILES)

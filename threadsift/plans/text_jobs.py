@@ -100,11 +100,9 @@ def token_counts_per_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = cleaning.combine_sanitized(df, "body")
     return df.select(
         "id",
-        F.coalesce(F.size(F.filter("phrases", lambda p: F.size(p) > 0)), F.lit(0)).cast("int").alias("n_phrases"),
-        F.size("unigrams").cast("int").alias("n_unigrams"),
-        F.size("bigrams").cast("int").alias("n_bigrams"),
-        F.size("trigrams").cast("int").alias("n_trigrams"),
-        F.size(F.array_distinct("tokens")).cast("int").alias("n_distinct"),
+        F.greatest(F.coalesce(F.size(F.filter("phrases", lambda p: F.size(p) > 0)), F.lit(0)), F.lit(0)).cast("int").alias("n_phrases"),
+        *[F.greatest(F.coalesce(F.size(c), F.lit(0)), F.lit(0)).cast("int").alias(f"n_{c}") for c in ("unigrams", "bigrams", "trigrams")],
+        F.greatest(F.coalesce(F.size(F.array_distinct("tokens")), F.lit(0)), F.lit(0)).cast("int").alias("n_distinct"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadsift.operators import cleaning, joins, vocabulary
 from threadsift.operators.summary import one_row
 from threadsift.plans.label_jobs import label_rows
-from threadsift.sources.catalog import COMMENTS, read_table, spread
+from threadsift.sources.catalog import COMMENTS, read_table, spread, stored
 
 CAPPED_VOCAB_SIZE = 1000
 SUBREDDIT_TOKEN_PREFIX = "r/"
@@ -52,8 +52,8 @@ def term_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _vectorized(spark: SparkSession, tables_dir: str, binary: bool) -> DataFrame:
-    vocab = fit_vocabulary(spark, tables_dir)
-    docs = labelled_documents(spark, tables_dir)
+    docs = stored(labelled_documents(spark, tables_dir))
+    vocab = vocabulary.fit_vocabulary(vocabulary.term_frequencies(docs, "tokens", []))
     return vocabulary.vectorize(docs, vocab, "tokens", binary=binary).select("id", "labeldjt", "features")
 
 
@@ -77,7 +77,7 @@ def vectorize_all_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_terms_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty terms in most positive and most negative labelled documents for labeldjt."""
-    return vocabulary.top_terms_by_label(labelled_term_frequencies(spark, tables_dir), "labeldjt", 20)
+    return vocabulary.top_terms_by_label(stored(labelled_term_frequencies(spark, tables_dir).where("labeldjt IN (1, -1)")), "labeldjt", 20)
 
 
 def terms_by_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def terms_by_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: labelled documents, tokens, distinct terms, vocabulary size and the top term."""
-    docs = labelled_documents(spark, tables_dir)
+    docs = stored(labelled_documents(spark, tables_dir))
     tf = vocabulary.term_frequencies(docs, "tokens", [])
     vocab = vocabulary.fit_vocabulary(tf)
     counts = docs.agg(
@@ -115,7 +115,7 @@ def featurize_with_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = labels.join(comments, labels["Input_id"] == comments["id"], "inner").select("id", "labeldjt", "subreddit", "body")
     docs = cleaning.ngram_tokens(spread(docs), "body", "tokens")
     forum_token = F.when(F.col("subreddit").isNotNull(), F.array(F.concat(F.lit(SUBREDDIT_TOKEN_PREFIX), "subreddit")))
-    docs = docs.withColumn("body", F.concat("tokens", F.coalesce(forum_token, F.array().cast("array<string>"))))
+    docs = stored(docs).withColumn("body", F.concat("tokens", F.coalesce(forum_token, F.array().cast("array<string>"))))
     tf = vocabulary.term_frequencies(docs, "body", [])
     vocab = vocabulary.fit_vocabulary(tf)
     return vocabulary.vectorize(docs, vocab, "body").select("id", "labeldjt", "body", "features")

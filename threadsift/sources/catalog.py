@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import uuid
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,32 +26,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a DataFrame that arrives in fewer partitions than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out by content over as many partitions as the session shuffles to.
 
-    Large inputs come in many file splits and pass through unchanged; a small
-    file of long texts would otherwise be cleaned by one or two tasks.
+    For rows that a join or an aggregation has left in few partitions, or that
+    came in one file, before work on their texts.  Nothing runs while the plan is
+    being built.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism * 2
-    if df.rdd.getNumPartitions() < target // 2:
-        return df.repartition(target)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *df.columns[:1])
 
 
-def work_dir(spark: SparkSession) -> str:
-    """Shared folder for intermediate tables: the session's checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which every executor can read.
 
-    The cluster names it in ``spark.checkpoint.dir``; ``SparkContext.setCheckpointDir``
-    also sets it.  Raises when neither is set, because a machine-local folder would
-    not be visible to other executors.
+    It is the one that ``spark.checkpoint.dir`` names.  Only a session on this
+    machine alone may go without one; it gets a fresh temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return path
-
-
-def new_work_path(spark: SparkSession, label: str) -> str:
-    """A fresh, not yet existing path under the work folder for one run of a job."""
-    return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that losing an executor loses none of it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

@@ -4,9 +4,10 @@ Each line is parsed once into a ``VARIANT`` with ``try_parse_json``, which
 follows RFC 8259 strictly (no single quotes, NaN, comments or leading zeros;
 a byte-order mark or a truncated record does not parse).  A line parses when,
 apart from surrounding JSON whitespace, it is exactly one object.  Spark's
-JSON readers stop after the first value, so the line must also begin with
-``{`` and end with ``}`` once trimmed; two objects written back to back on one
-line would still read as the first one.
+JSON readers stop after the first value, so the line is parsed as the first
+element of an array whose second element is a marker made for this run: with
+anything after the object, the marker is not where it should be.  A key may
+repeat, as RFC 8259 permits; its last value counts.
 
 Types are checked on the variant itself, so a digit string in an integer
 field is a type error rather than being cast.
@@ -19,6 +20,7 @@ below the parse, where they would repeat ``try_parse_json`` once per check.
 from __future__ import annotations
 
 import itertools
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,9 +61,12 @@ def parse_feed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``unparsable``, ``type``, ``missing_id`` and ``missing_body`` that applies.
     """
     raw = F.col(line_col)
-    trimmed = F.regexp_replace(raw, F.lit(f"^{_JSON_WS}+|{_JSON_WS}+$"), F.lit(""))
-    parsed = F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(raw))
-    df = lines.withColumn("__v", parsed)
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marker = uuid.uuid4().hex
+    wrapped = F.when(raw.rlike(f"^{_JSON_WS}*\\{{"), F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{marker}"]'))))
+    alone = F.schema_of_variant(F.variant_get("__array", "$[1]", "variant")) == "STRING"
+    alone = alone & (F.try_variant_get("__array", "$[1]", "string") == marker)
+    df = lines.withColumn("__array", wrapped).withColumn("__v", F.when(alone, F.variant_get("__array", "$[0]", "variant"))).drop("__array")
     v = F.col("__v")
     type_ok = F.lit(True)
     for key in STRING_KEYS:

@@ -42,10 +42,12 @@ def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     string whatever it looks like, so an id made only of digits keeps its
     leading zeros.
     """
-    inferred = spark.read.options(header="true", inferSchema="true").csv(path).schema
+    reader = spark.read.options(**CSV_OPTIONS, emptyValue=_EMPTY_MARK)
+    inferred = reader.option("inferSchema", "true").csv(path).schema
     fields = [T.StructField(f.name, T.StringType() if f.name == "Input_id" else f.dataType) for f in inferred.fields]
-    df = spark.read.options(header="true", enforceSchema="false").schema(T.StructType(fields)).csv(path)
-    return df.select(F.col("Input_id").cast("string"), *[F.col(c).cast("int").alias(c) for c in LABEL_COLUMNS])
+    df = spark.read.options(**CSV_OPTIONS, emptyValue=_EMPTY_MARK, enforceSchema="false").schema(T.StructType(fields)).csv(path)
+    comment_id = F.when(F.col("Input_id") == _EMPTY_MARK, F.lit("")).otherwise(F.col("Input_id"))
+    return df.select(comment_id.alias("Input_id"), *[F.col(c).try_cast("int").alias(c) for c in LABEL_COLUMNS])
 
 
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +72,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     Parts are written in parallel unless ``single_file`` asks for one part.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
@@ -82,9 +84,11 @@ def write_labelled_csv(df: DataFrame, path: str, single_file: bool = False) -> N
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """JSON Lines, plain or compressed (the codec follows the file extension), keys varying by record.
 
-    With ``schema`` absent keys read as null and no inference pass is made.
+    With ``schema`` absent keys read as null and no inference pass is made.  A
+    line that doesn't parse, or has a value of the wrong type in a column that is
+    read, fails the job instead of turning into nulls.
     """
-    reader = spark.read.option("mode", "PERMISSIVE")
+    reader = spark.read.option("mode", "FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
