@@ -64,6 +64,8 @@ EXPECTED = {
     "stance_by_subreddit": (L.stance_by_subreddit, L.STANCE_BY_SUBREDDIT_SQL),
     "feed_vocabulary_coverage": (V.feed_vocabulary_coverage, V.FEED_VOCABULARY_COVERAGE_SQL),
     "comment_length_by_label": (V.comment_length_by_label, V.COMMENT_LENGTH_BY_LABEL_SQL),
+    "distinctive_terms_by_label": (V.distinctive_terms_by_label, V.DISTINCTIVE_TERMS_BY_LABEL_SQL),
+    "sql_term_trends": (sql_functions.sql_term_trends, sql_functions.SQL_TERM_TRENDS_SQL),
 }
 
 

@@ -18,3 +18,10 @@ def test_sql_functions_on_odd_text(spark):
     sql_functions.register_text_functions(spark)
     df = spark.sql("SELECT convert(sanitize(b)) AS t FROM VALUES ('Wow'), (''), (NULL), ('a b c') AS v(b)")
     assert [r.t for r in df.collect()] == [["wow", "", ""], ["", "", ""], [], ["a", "b", "c", "a_b", "b_c", "a__c"]]
+
+
+def test_default_rules_in_sql(spark):
+    sql_functions.register_text_functions(spark, compat=False)
+    comments = spark.read.parquet(tables("odd") + "/comments.parquet").select("id", "body")
+    via_sql = comments.selectExpr("id", "convert(sanitize(body)) AS tokens")
+    assert rows(via_sql) == rows(cleaning.ngram_tokens(comments, "body", "tokens").select("id", "tokens"))

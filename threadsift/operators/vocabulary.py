@@ -167,3 +167,24 @@ def top_terms_per_group(df: DataFrame, group_col: str, tokens_col: str, k: int =
     w = Window.partitionBy(group_col).orderBy(F.desc("doc_count"), F.asc("term"))
     ranked = counts.select("*", F.row_number().over(w).cast("int").alias("rank"))
     return ranked.where(F.col("rank") <= k).select(group_col, "rank", "term", "doc_count")
+
+
+def distinctive_terms(held: DataFrame, n_positive: int, n_negative: int) -> DataFrame:
+    """Add ``chi2`` and ``leaning`` to ``term``, ``positive_docs`` and ``negative_docs``.
+
+    ``chi2`` is Pearson's statistic, without continuity correction, of polarity
+    against presence of the term among ``n_positive`` and ``n_negative`` documents.
+    It is null when all documents, or none, have the term or one polarity.
+    """
+    positive, negative = F.col("positive_docs").cast("double"), F.col("negative_docs").cast("double")
+    with_term = positive + negative
+    lead = positive * n_negative - negative * n_positive
+    n = n_positive + n_negative
+    margins = F.lit(float(n_positive)) * n_negative * with_term * (n - with_term)
+    chi2 = F.when(margins > 0, n * lead * lead / margins)
+    leaning = F.when(lead > 0, F.lit("positive")).when(lead < 0, F.lit("negative"))
+    return held.select(
+        "term", "positive_docs", "negative_docs",
+        F.when(chi2 < 1e-9, F.lit(0.0)).otherwise(chi2).alias("chi2"),
+        (leaning if n_positive and n_negative else F.lit(None).cast("string")).alias("leaning"),
+    )

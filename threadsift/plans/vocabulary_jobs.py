@@ -252,3 +252,27 @@ COMMENT_LENGTH_BY_LABEL_SQL = f"""WITH {_labelled_docs_sql()}
 SELECT labeldjt, count(*) AS n_documents, sum(len(tokens))::BIGINT AS n_tokens, min(len(tokens))::INTEGER AS min_tokens,
        max(len(tokens))::INTEGER AS max_tokens, avg(len(tokens)) AS mean_tokens
 FROM docs GROUP BY labeldjt"""
+
+
+def distinctive_terms_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each vocabulary term sets positive labelled documents apart from negative ones, by chi-squared.
+
+    ``leaning`` names the side that has the term in a larger share of its documents.
+    """
+    docs = stored(labelled_documents(spark, tables_dir))
+    tf = vocabulary.term_frequencies(docs, "tokens", ["labeldjt"])
+    count = lambda label, name: F.count_if(F.col("labeldjt") == label).alias(name)
+    totals = docs.agg(count(1, "positive"), count(-1, "negative")).first()
+    held = tf.groupBy("term").agg(count(1, "positive_docs"), count(-1, "negative_docs"))
+    return vocabulary.distinctive_terms(vocabulary.fit_vocabulary(tf).select("term").join(held, "term"), totals.positive, totals.negative)
+
+
+DISTINCTIVE_TERMS_BY_LABEL_SQL = f"""WITH {_labelled_docs_sql()},
+totals AS (SELECT count(*) FILTER (WHERE labeldjt = 1) AS p, count(*) FILTER (WHERE labeldjt = -1) AS n FROM docs),
+held AS (SELECT term, count(*) FILTER (WHERE labeldjt = 1) AS a, count(*) FILTER (WHERE labeldjt = -1) AS b
+         FROM tf WHERE term IN (SELECT term FROM ({FIT_VOCABULARY_SQL})) GROUP BY term),
+tested AS (SELECT *, (p + n)::DOUBLE * (a * n - b * p)::DOUBLE ** 2
+                     / nullif(p::DOUBLE * n * (a + b) * (p + n - a - b), 0) AS chi2 FROM held, totals)
+SELECT term, a AS positive_docs, b AS negative_docs, CASE WHEN chi2 < 1e-9 THEN 0 ELSE chi2 END AS chi2,
+       CASE WHEN p = 0 OR n = 0 THEN NULL WHEN a * n > b * p THEN 'positive' WHEN a * n < b * p THEN 'negative' END AS leaning
+FROM tested"""

@@ -49,30 +49,36 @@ def _field_type(v: Column, key: str) -> Column:
     return F.schema_of_variant(_field(v, key))
 
 
-def _has_type(v: Column, key: str, allowed: tuple[str, ...]) -> Column:
+def has_type(v: Column, key: str, allowed: tuple[str, ...]) -> Column:
+    """Whether ``key`` is absent from the record or has one of the variant types ``allowed``."""
     t = _field_type(v, key)
     return t.isNull() | t.isin(*allowed)
 
 
-def parse_feed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``__v`` (the parsed record, null when the line does not parse) and ``reason``.
-
-    ``reason`` is null for a usable comment record, otherwise the first of
-    ``unparsable``, ``type``, ``missing_id`` and ``missing_body`` that applies.
-    """
+def parse_objects(lines: DataFrame, line_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the line as a variant when it is exactly one JSON object, else null."""
     raw = F.col(line_col)
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marker = uuid.uuid4().hex
     wrapped = F.when(raw.rlike(f"^{_JSON_WS}*\\{{"), F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{marker}"]'))))
     alone = F.schema_of_variant(F.variant_get("__array", "$[1]", "variant")) == "STRING"
     alone = alone & (F.try_variant_get("__array", "$[1]", "string") == marker)
-    df = lines.withColumn("__array", wrapped).withColumn("__v", F.when(alone, F.variant_get("__array", "$[0]", "variant"))).drop("__array")
+    return lines.withColumn("__array", wrapped).withColumn(out_col, F.when(alone, F.variant_get("__array", "$[0]", "variant"))).drop("__array")
+
+
+def parse_feed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``__v`` (the parsed record, null when the line does not parse) and ``reason``.
+
+    ``reason`` is null for a usable comment record, otherwise the first of
+    ``unparsable``, ``type``, ``missing_id`` and ``missing_body`` that applies.
+    """
+    df = parse_objects(lines, line_col, "__v")
     v = F.col("__v")
     type_ok = F.lit(True)
     for key in STRING_KEYS:
-        type_ok = type_ok & _has_type(v, key, ("STRING", "VOID"))
+        type_ok = type_ok & has_type(v, key, ("STRING", "VOID"))
     for key in INTEGER_KEYS:
-        type_ok = type_ok & _has_type(v, key, ("BIGINT", "VOID"))
+        type_ok = type_ok & has_type(v, key, ("BIGINT", "VOID"))
     record_id = F.variant_get(v, "$.id", "string")
     reason = (
         F.when(v.isNull(), F.lit(UNPARSABLE))
