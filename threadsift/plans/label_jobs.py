@@ -66,17 +66,29 @@ def join_parent_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelling_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row counting label rows through preparation: ids, orphans, matched comments, matched threads, conflicts."""
+    """One row counting label rows through preparation: ids, orphans, matched comments, matched threads, conflicts.
+
+    Comments and submissions are read once: repeated labels, copies of a comment and
+    copies of a thread are counted per id and multiplied.
+    """
     lab = label_rows(spark, tables_dir)
     totals = lab.agg(F.count(F.lit(1)).alias("n_label_rows"), F.count_distinct("Input_id").alias("n_label_ids"))
-    orphans = orphan_labels(spark, tables_dir).agg(F.count(F.lit(1)).alias("n_orphan_rows"))
-    labelled = join_labels_comments(spark, tables_dir).agg(F.count(F.lit(1)).alias("n_labelled_rows"))
-    prepared = join_submission_titles(spark, tables_dir).agg(F.count(F.lit(1)).alias("n_prepared_rows"))
+    ids = lab.groupBy("Input_id").agg(F.count(F.lit(1)).alias("n"))
+    comments = read_table(spark, tables_dir, COMMENTS).select("id", "link_id")
+    threads = read_table(spark, tables_dir, SUBMISSIONS).groupBy(F.col("id").alias("thread")).agg(F.count(F.lit(1)).alias("n_titles"))
+    found = ids.join(comments, ids["Input_id"] == comments["id"]).join(threads, joins.thread_id(F.col("link_id")) == F.col("thread"), "left")
+    per_id = found.groupBy("Input_id", "n").agg(F.count(F.lit(1)).alias("n_comments"), F.coalesce(F.sum("n_titles"), F.lit(0)).alias("n_titles"))
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0)).alias(name)
+    matched = per_id.agg(
+        total(F.col("n"), "matched"), total(F.col("n") * F.col("n_comments"), "n_labelled_rows"), total(F.col("n") * F.col("n_titles"), "n_prepared_rows")
+    )
     conflicts = labels.label_conflicts(lab).where(
         F.col("dem_conflict") | F.col("gop_conflict") | F.col("djt_conflict")
     ).agg(F.count(F.lit(1)).alias("n_conflicting_ids"))
-    return one_row([totals, orphans, labelled, prepared, conflicts])
-
+    return one_row([totals, matched, conflicts]).select(
+        "n_label_rows", "n_label_ids", (F.col("n_label_rows") - F.col("matched")).alias("n_orphan_rows"),
+        "n_labelled_rows", "n_prepared_rows", "n_conflicting_ids",
+    )
 
 
 # Expected results as DuckDB SQL for the label jobs, over views named after the tables.
