@@ -31,8 +31,17 @@ def texts():
 def test_rank_file_gives_the_same_ids_as_the_tokenizer_file(tokenizer):
     with open(PATH, "rb") as file:
         encoder = packing.encoder(file.read())
-    for text in filter(None, texts()):
-        assert encoder.encode_to_numpy(text, disallowed_special=()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    long = [f"a.{blank * 12_000}{end}" for blank in (" ", "\n", "\t ") for end in ("", "word", ".", "\x1c", f"b{' ' * 20_000}c")]
+    for text in [*filter(None, texts()), *long]:
+        assert encoder(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_very_long_white_space_is_encoded(tokenizer):
+    with open(PATH, "rb") as file:
+        encoder = packing.encoder(file.read())
+    n = 2_000_000
+    ids = encoder(" " * n + "x")
+    assert len(tokenizer.decode(ids.tolist(), skip_special_tokens=False)) == n + 1
 
 
 def test_pieces_rebuild_documents_and_fill_sequences(spark, tokenizer):

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,13 +34,29 @@ GROWTH = 0.2
 FILLED = 0.99
 #: How a byte-level tokenizer parts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that is too long for ``PATTERN``, whose look-ahead keeps every step in memory.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 @lru_cache(maxsize=1)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file's content: a line for each token, its bytes in base 64 and its id."""
+def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, by a rank file's content: a line for each token, its bytes in base 64 and its id.
+
+    White space before a word leaves its last character to that word.  Long white
+    space is parted there in advance and merged as one piece.
+    """
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    ordinary, blank = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={}) for pattern in (PATTERN, r"\s+"))
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for found in LONG_BLANK.finditer(text):
+            end = found.end() - (found.end() < len(text))
+            parts += [ordinary.encode_to_numpy(text[at : found.start()]), blank.encode_to_numpy(text[found.start() : end])]
+            at = end
+        return np.concatenate([*parts, ordinary.encode_to_numpy(text[at:])])
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -54,11 +71,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(sent.value).encode_to_numpy
+        encode = encoder(sent.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]):
-                ids = encode(text or "", disallowed_special=()).astype("<u4").tobytes() + END_OF_TEXT.to_bytes(4, "little")
+                ids = encode(text or "").astype("<u4").tobytes() + END_OF_TEXT.to_bytes(4, "little")
                 first = (len(ids) // 4 - 1) % capacity + 1
                 ends = range(4 * first, len(ids) + 1, 4 * capacity)
                 for piece, end in enumerate(ends):
