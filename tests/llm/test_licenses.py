@@ -36,3 +36,9 @@ def test_canonical_texts_match_whole_texts_only(spark):
     )
     assert licenses.find_licenses(docs.limit(0), known).count() == 0
     assert licenses.find_licenses(docs, known.limit(0)).count() == 0
+
+
+def test_very_many_line_breaks_take_no_time(spark):
+    text = "\n" * 400_000 + "Released under the MIT License."
+    found = licenses.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame(licenses.KNOWN, "license_id string, text string"))
+    assert [(r.doc_id, r.license_id, r.whole) for r in found.collect()] == [(1, "MIT", True)]

@@ -76,7 +76,7 @@ KNOWN = [
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines, with a space for all punctuation but line breaks, and with one spelling."""
     out = F.lower(text)
-    out = F.regexp_replace(out, r"(?m)^[\s*#/;-]*(?:copyright\b|\(c\)|©)[^\n]*(?:[0-9]{4}|<year>|\[year\])[^\n]*$", "")
+    out = F.regexp_replace(out, r"(?m)^[ \t\r*#/;-]*+(?:copyright\b|\(c\)|©)[^\n]*(?:[0-9]{4}|<year>|\[year\])[^\n]*$", "")
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     for pattern, same in EQUIVALENT.items():
         out = F.regexp_replace(out, pattern, same)
