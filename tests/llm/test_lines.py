@@ -34,3 +34,9 @@ def test_recurring_templates_are_dropped_but_for_one_copy(spark):
     assert got == plain(rows)
     assert got[100] == rows[-4][1] and got[101] == got[102] == "other" and got[103] == ""
     assert lines.drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_very_long_words_take_no_time(spark):
+    text = "漢" * 400_000
+    docs = spark.createDataFrame([(1, text), (2, f"{text} 1")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()} == {1: text, 2: f"{text} 1"}

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from threadsift.llm import corpus
 
-#: Words whose content varies: they hold a digit, an @ or ://.
-VARIABLE = r"\S*(?:[0-9@]|://)\S*"
+#: Words whose content varies: they hold a digit, an @ or ://.  Matches begin with a word, so a very long one is searched once.
+VARIABLE = r"(?<!\S)\S*(?:[0-9@]|://)\S*"
 LEADING_WORDS = 3
 #: Shorter lines are too common in ordinary prose to tell anything.
 MIN_WORDS = 3
