@@ -28,7 +28,8 @@ SMOOTHING = 5.0
 
 _NO_LETTER = bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _TO_SPACE = bytes.maketrans(_NO_LETTER, b" " * len(_NO_LETTER))
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+#: What a browser does not show: scripts, styles, comments and tags.  What is not closed lasts to the end.
+_HIDDEN = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^>]*(?:>|\Z)", re.S | re.I)
 
 
 def trigrams(text: str | None) -> np.ndarray:
