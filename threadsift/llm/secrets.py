@@ -34,6 +34,8 @@ CLASSES = {
 ALLOWED = r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|placeholder|your[_-]|x{6})"
 
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
+#: Matches of a text whose places are worked out together.
+BLOCK = 256
 
 
 def _matches(text: Column, pattern: str, keep: Callable[[Column], Column], kind: str, rank: int) -> Column:
@@ -48,7 +50,17 @@ def _matches(text: Column, pattern: str, keep: Callable[[Column], Column], kind:
         span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind")))
         return F.struct(end.alias("at"), F.when(match["kept"], F.concat(done["spans"], span)).otherwise(done["spans"]).cast(SPAN).alias("spans"))
 
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")), step, lambda done: done["spans"])
+    def block(done: Column, steps: Column, first: Column) -> Column:
+        begin = F.struct(done["at"].alias("at"), F.array().cast(SPAN).alias("spans"))
+        added = lambda own: F.struct(own["at"].alias("at"), F.concat(done["spans"], F.array(own["spans"])).alias("spans"))
+        return F.aggregate(F.slice(steps, first, BLOCK), begin, step, added)
+
+    # Every added span copies those before it, so they are gathered in blocks.
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    firsts = lambda steps: F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(BLOCK))
+    in_blocks = lambda steps: F.aggregate(firsts(steps), begin, lambda done, first: block(done, steps, first), lambda done: F.flatten(done["spans"]))
+    # A one-element array names the matches once, so the text is not searched again for each block.
+    spans = F.get(F.transform(F.array(steps), in_blocks), F.lit(0))
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
 
 
