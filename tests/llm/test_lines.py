@@ -7,17 +7,32 @@ from collections import defaultdict
 from threadsift.llm import lines
 
 
+def template(line):
+    words = line.lower().split()
+    masked = tuple("*" if re.search(r"[0-9@]|://", w) else w for w in words)
+    fixed = len(masked) - masked.count("*")
+    return (masked, fixed) if fixed >= min(3, len(words)) and fixed * 2 >= len(words) else (tuple(words), len(words))
+
+
 def plain(rows):
     keepers, texts = {}, defaultdict(set)
-    template = lambda line: tuple("*" if re.search(r"[0-9@]|://", w) else w for w in line.lower().split())
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
         for line in (text or "").split("\n"):
             keepers.setdefault(template(line), text)
             texts[template(line)].add(text)
-    gone = lambda line, text: len(template(line)) >= 3 and (len(texts[template(line)]) - 1) * len(template(line)) >= 20 and keepers[template(line)] != text
+
+    def gone(line, text):
+        length = template(line)[1]
+        return (len(texts[template(line)]) - 1) * length >= (20 if length >= 3 else 200) and keepers[template(line)] != text
+
     return {doc_id: text and "\n".join(line for line in text.split("\n") if not gone(line, text)) for doc_id, text in rows}
 
 
+def dropped(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.row.doc_id: sorted(r.dropped) for r in lines.with_recurring_lines(docs).collect()}
+
+
 def test_recurring_templates_are_dropped_but_for_one_copy(spark):
     rng = random.Random(8)
     common = ["Page {} of 12 was printed on 2020-01-{}", "see http://x.example/{} for more", "short {}", "all the same words in this line", "one two three"]
@@ -40,3 +55,23 @@ def test_very_long_words_take_no_time(spark):
     text = "漢" * 400_000
     docs = spark.createDataFrame([(1, text), (2, f"{text} 1")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in lines.drop_recurring_lines(docs).collect()} == {1: text, 2: f"{text} 1"}
+
+
+def test_lines_that_differ_in_a_few_plain_words_share_a_template(spark):
+    notice = "this shop in {} sells fresh bread and warm soup to {} people on every day of the whole long year"
+    texts = [notice.format(*names) for names in [("london", "hungry"), ("paris", "hungry"), ("rome", "tired"), ("oslo", "busy")]]
+    other = "this shop in town buys old bread or cold soup from sad people on no day of any short dark year"
+    assert dropped(spark, [*texts, other]) == {0: [], 1: [0], 2: [0], 3: [0], 4: []}
+
+
+def test_different_rows_of_numbers_stay(spark):
+    rows = [f"{n} {n * 7} {n * 9} {n} {n} {n} {n} {n} {n} {n}\ntotal {n} {n + 1} {n + 2} {n + 3}" for n in range(30)]
+    same = "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20"
+    assert dropped(spark, [*rows, same, same + "\nend"]) == {**{n: [] for n in range(31)}, 31: [0]}
+
+
+def test_short_lines_and_lines_without_spaces_can_recur(spark):
+    notice = "本网站使用缓存来改善您的体验并且分析流量请阅读我们的隐私政策以了解更多信息更新于{}年谢谢您的来访"
+    texts = [f"Share\n}}\nown{'x' * n}" for n in range(202)]
+    found = dropped(spark, [*texts, notice.format(2019), notice.format(2020) + "\nend"])
+    assert found == {0: [], **{n: [0] for n in range(1, 202)}, 202: [], 203: [0]}
