@@ -42,3 +42,19 @@ def test_very_many_line_breaks_take_no_time(spark):
     text = "\n" * 400_000 + "Released under the MIT License."
     found = licenses.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame(licenses.KNOWN, "license_id string, text string"))
     assert [(r.doc_id, r.license_id, r.whole) for r in found.collect()] == [(1, "MIT", True)]
+
+
+def test_licences_of_several_paragraphs_inside_longer_documents(spark):
+    known = dict(licenses.FULL_TEXTS)
+    texts = {
+        "MIT": "The MIT License (MIT)\n\nCopyright (c) 2020 Some Person\n\n" + licenses.MIT,
+        "ISC": licenses.ISC,
+        "Apache-2.0": "/*\n * " + licenses.APACHE_HEADER.replace("\n", "\n * ") + "\n */",
+        "BSD-3-Clause": licenses.BSD_2 + licenses.BSD_3 + licenses.BSD_END,
+        "MPL-2.0": known["MPL-2.0"],
+        "GPL-3.0-only": known["GPL-3.0-only"],
+    }
+    docs = spark.createDataFrame([(name, f"# Tool\n\nWhat it does.\n\n{text}\n\nThe end.") for name, text in texts.items()], "doc_id string, text string")
+    found = licenses.find_licenses(docs, spark.createDataFrame(licenses.KNOWN, "license_id string, text string")).collect()
+    assert {(name, name, False) for name in texts} <= {(r.doc_id, r.license_id, r.whole) for r in found}
+    assert [r.n_places for r in found if r.doc_id == "MIT"] == [1]

@@ -7,11 +7,15 @@ known licence exactly when its digest is in the table of known digests.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadsift.llm import corpus
 
+#: So many characters of its canonical form tell where a known text may begin.
+OPENING = 24
 #: Spellings that mean the same in a licence, as pattern and canonical form.
 EQUIVALENT = {
     "licence": "license",
@@ -29,14 +33,17 @@ MIT = """Permission is hereby granted, free of charge, to any person obtaining a
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions:
+
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software.
+
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
+
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
 IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
@@ -44,11 +51,46 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE."""
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
+
 http://www.apache.org/licenses/LICENSE-2.0
+
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+"""
+BSD_3 = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+
+"""
+BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General
+Public License as published by the Free Software Foundation, either version {1} of the License, or (at your option) any
+later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for more details."""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+#: Full texts, in files named by their SPDX identifier.
+FULL_TEXTS = [(path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+
 #: SPDX identifier (or a name for what has none) and a text that grants or states the licence.
 KNOWN = [
     ("MIT", MIT),
@@ -70,6 +112,13 @@ KNOWN = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
+    ("BSD-2-Clause", BSD_2 + BSD_END),
+    ("BSD-3-Clause", BSD_2 + BSD_3 + BSD_END),
+    ("GPL-2.0-or-later", GNU_HEADER.format("", "2")),
+    ("GPL-3.0-or-later", GNU_HEADER.format("", "3")),
+    ("LGPL-3.0-or-later", GNU_HEADER.format("Lesser ", "3")),
+    ("MPL-2.0", MPL_HEADER),
+    *FULL_TEXTS,
 ]
 
 
@@ -83,8 +132,16 @@ def canonical(text: Column) -> Column:
     return out
 
 
+def _joined(canonical_text: Column) -> Column:
+    return F.btrim(F.regexp_replace(canonical_text, r"\s+", " "))
+
+
 def _digest(canonical_text: Column) -> Column:
-    return F.sha2(F.btrim(F.regexp_replace(canonical_text, r"\s+", " ")), 256)
+    return F.sha2(_joined(canonical_text), 256)
+
+
+def _paragraphs(canonical_text: Column) -> Column:
+    return F.filter(F.transform(F.split(canonical_text, r"\n\s*\n"), lambda part: F.btrim(part, F.lit(" \n"))), lambda part: part != "")
 
 
 def known_digests(licenses: DataFrame) -> DataFrame:
@@ -95,20 +152,35 @@ def known_digests(licenses: DataFrame) -> DataFrame:
 def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     """One row for each document and licence that it holds: ``doc_id``, ``license_id``, ``whole``, ``n_places``.
 
-    An entire text is the document itself (``whole``), a paragraph between empty
-    lines, or a line.  ``n_places`` counts the paragraphs and lines that match, a
-    paragraph of one line once.  Documents that agree on ``doc_id`` count together.
-    A null or empty text has no licence.
+    An entire text is the document itself (``whole``), a line, a paragraph between
+    empty lines, or a run of as many paragraphs as a known text has.  ``n_places``
+    counts the places where such lines and paragraphs end, so a licence with its
+    title counts once.  Documents that agree on ``doc_id`` count together.  A null
+    or empty text has no licence.
     """
-    forms = docs.select("doc_id", canonical(F.col("text")).alias("form"))
-    kind = lambda parts, name: F.transform(parts, lambda part: F.struct(F.lit(name).alias("kind"), part.alias("part")))
-    paragraphs = F.filter(F.split("form", r"\n\s*\n"), lambda part: F.btrim(part, F.lit(" \n")).contains("\n"))
-    parts = F.concat(kind(F.array("form"), "whole"), kind(paragraphs, "part"), kind(F.split("form", "\n"), "part"))
-    texts = forms.select("doc_id", F.explode(parts).alias("p")).where(F.btrim("p.part", F.lit(" \n")) != "")
-    found = texts.select("doc_id", "p.kind", _digest(F.col("p.part")).alias("digest")).join(known_digests(licenses), "digest")
-    return found.groupBy("doc_id", "license_id").agg(
-        F.bool_or(F.col("kind") == "whole").alias("whole"), F.count_if(F.col("kind") == "part").alias("n_places")
-    )
+    known = licenses.where("text is not null").select(canonical(F.col("text")).alias("form"))
+    shapes = known.select(F.substring(_joined(F.col("form")), 1, OPENING).alias("opening"), F.size(_paragraphs(F.col("form"))).alias("n")).where("n > 1").distinct().collect()
+    openings, counts = sorted({row.opening for row in shapes}), sorted({row.n for row in shapes})
+    forms = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), canonical(F.col("text")).alias("form"))
+    # A place is a paragraph's number and how many of its lines follow.
+    part = lambda kind, at, text, after=F.lit(0): F.struct(F.lit(kind).alias("kind"), at.cast("int").alias("at"), after.cast("int").alias("after"), text.alias("part"))
+    several = F.filter(F.transform("all", lambda text, at: part("part", at, text)), lambda p: p["part"].contains("\n"))
+    split = lambda text, at: F.transform(F.array(F.split(text, "\n")), lambda own: F.transform(own, lambda line, n: part("part", at, line, F.size(own) - 1 - n)))
+    lines = F.flatten(F.flatten(F.transform("all", split)))
+    parted = forms.select("*", _paragraphs(F.col("form")).alias("all"))
+    single = parted.select("doc_id", "row", F.explode(F.concat(F.array(part("whole", F.lit(0), F.col("form"))), several, lines)).alias("p"))
+    texts = single.where(F.btrim("p.part", F.lit(" \n")) != "")
+    if counts:
+        # Only a paragraph that opens like a known text can begin a run.
+        begins = parted.select("doc_id", "row", "all", F.posexplode("all").alias("first", "text"))
+        begins = begins.where(F.substring(_joined(F.col("text")), 1, OPENING).isin(openings) | (F.char_length(_joined(F.col("text"))) < OPENING))
+        sized = begins.select("*", F.explode(F.array(*map(F.lit, counts))).alias("n")).where(F.col("first") + F.col("n") <= F.size("all"))
+        run = F.array_join(F.slice("all", F.col("first") + 1, F.col("n")), "\n")
+        opens = F.substring(_joined(run), 1, OPENING).isin(openings)
+        texts = texts.unionByName(sized.where(opens).select("doc_id", "row", part("part", F.col("first") + F.col("n") - 1, run).alias("p")))
+    found = texts.select("doc_id", "row", "p.kind", "p.at", "p.after", _digest(F.col("p.part")).alias("digest")).join(known_digests(licenses), "digest")
+    places = found.groupBy("doc_id", "license_id", "row", "kind", "at", "after").agg(F.lit(1).alias("n"))
+    return places.groupBy("doc_id", "license_id").agg(F.bool_or(F.col("kind") == "whole").alias("whole"), F.count_if(F.col("kind") != "whole").alias("n_places"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
