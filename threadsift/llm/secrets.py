@@ -25,13 +25,19 @@ SHAPES: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "hex": ("[0-9a-f]{16,}", lambda found: F.lit(True)),
 }
 #: Class of characters to its pattern, the window's width and the least entropy, in bits a character, of a random string.
+#: A window of random characters of the class falls below its limit in less than 1 % of cases.
 CLASSES = {
-    "mixed": ("[A-Za-z0-9+/_=-]{24,}", 24, 4.1),
-    "upper": ("[A-Z0-9]{20,}", 20, 3.6),
+    "mixed": ("[A-Za-z0-9+/_=-]{20,}", 20, 3.6),
+    "upper": ("[A-Z0-9]{20,}", 20, 3.34),
     "upperhex": ("[0-9A-F]{32,}", 32, 3.2),
 }
-#: Candidates that are no secrets: without a digit or without a letter (words, numbers, rules), UUIDs, and marked placeholders.
-ALLOWED = r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|placeholder|your[_-]|x{6})"
+#: Candidates that are no secrets: made of words and numbers, in capitals without a digit, without a letter, UUIDs, and marked placeholders.
+ALLOWED = (
+    r"^(?:[A-Z]?[a-z]{2,}+|[0-9]++|[+/_=-]++)++$|^[^0-9a-z]*$|^[^A-Za-z]*$"
+    r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|placeholder|your[_-]|x{6})"
+)
+#: What a candidate assigns: all after its last =, but for padding.
+VALUE = r"(?<![^=])[^=]++=*+$"
 
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 #: Matches of a text whose places are worked out together.
@@ -93,7 +99,7 @@ def secret_spans(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     found = [_matches(text, pattern, keep, kind, rank) for rank, (kind, (pattern, keep)) in enumerate(SHAPES.items())]
     for rank, (kind, (pattern, width, least)) in enumerate(CLASSES.items(), len(SHAPES)):
-        random = lambda match, width=width, least=least: F.when(match.rlike(ALLOWED), F.lit(False)).otherwise(highest_entropy(match, width) >= least)
+        random = lambda match, width=width, least=least: F.when(F.regexp_extract(match, VALUE, 0).rlike(ALLOWED), F.lit(False)).otherwise(highest_entropy(match, width) >= least)
         found.append(_matches(text, pattern, random, kind, rank))
     return F.array_sort(F.concat(*found))
 
