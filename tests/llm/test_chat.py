@@ -55,3 +55,13 @@ def test_escapes_hide_control_strings_and_are_reversible(spark):
     for text, escaped, restored in df.select("t", "e", chat.unescape(F.col("e"))).collect():
         assert restored == text
         assert not any(control in escaped for control in ("</s>", "[INST]", "[/INST]", "<|"))
+
+
+def test_answers_come_with_their_long_questions(spark):
+    rows = [(1, 0, "user", "q" * 800), (1, 1, "assistant", "a" * 60), (1, 2, "user", "more"), (1, 3, "assistant", "b")]
+    rows += [(2, 0, "user", "x" * 300), (2, 1, "assistant", "y" * 30), (2, 2, "user", "q" * 280), (2, 3, "assistant", "a" * 300), (2, 4, "user", "z")]
+    df = spark.createDataFrame([(*r, None, 0) for r in rows], SCHEMA)
+    windows = chat.format_windows(df, 1024, 256, lambda text: F.octet_length(text)).collect()
+    for answer, question in [("a" * 60 + chat.END, "q" * 800), ("a" * 300 + chat.END, "q" * 280)]:
+        assert [question in w.text for w in windows if any(w.text[s.start :].startswith(answer) for s in w.loss)] == [True]
+    assert all(len(w.text) <= 1024 for w in windows)

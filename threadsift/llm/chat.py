@@ -38,6 +38,8 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     that lie within one stretch of the sums, and a turn across two stretches has a
     window to itself.  A first turn by ``system`` opens every window; then come
     the turns of the last ``history`` tokens before the window, and then its own.
+    An answer to a longer question in another window comes with that question
+    instead, in a window to itself, if both fit the budget.
     A window exceeds ``budget`` only where a single turn, with the system turn,
     leaves no room for less.
 
@@ -71,7 +73,19 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     crossing = ~F.col("system") & (F.floor((F.col("start") + F.col("size") - 1) / stretch) != cell)
     just_before = conversation.orderBy("start").rangeBetween(-history, -1)
     repeated = F.collect_list(F.when(~F.col("system"), F.concat("head", "body"))).over(just_before)
-    chosen = placed.select("*", F.struct(cell.alias("cell"), crossing.alias("crossing")).alias("window"), repeated.alias("repeated"))
+    by_number = conversation.orderBy("n")
+    before = F.struct(F.concat("head", "body").alias("text"), "size", "system", "cell", "crossing")
+    celled = placed.select("*", cell.alias("cell"), crossing.alias("crossing"), repeated.alias("repeated")).withColumn("asked", F.lag(before).over(by_number))
+    # An answer whose question is too long for the history, and in another window, gets a window to itself, where the question fits.
+    apart = F.col("learn") & ~F.col("asked.system") & (F.col("asked.size") > history) & (F.col("crossing") | F.col("asked.crossing") | (F.col("asked.cell") != F.col("cell")))
+    fits = F.col("asked.size") + F.col("size") + F.coalesce("opening.size", F.lit(0)) <= budget
+    answered = celled.withColumn("alone", F.coalesce(apart & fits, F.lit(False)))
+    part = 2 * F.sum(F.col("alone").cast("int")).over(by_number) - F.col("alone").cast("int")
+    chosen = answered.withColumn("part", part).select(
+        *["conv_id", "n", "system", "learn", "head", "body", "opening"],
+        F.struct("cell", "part", "crossing").alias("window"),
+        F.when(F.col("alone"), F.array("asked.text")).otherwise(F.col("repeated")).alias("repeated"),
+    )
     windows = chosen.groupBy("conv_id", "window").agg(
         F.array_sort(F.collect_list(F.struct("n", "system", "learn", "head", "body"))).alias("own"),
         F.min_by("repeated", "n").alias("repeated"),
