@@ -31,10 +31,11 @@ def test_label_csv_inferred(spark, work_dir):
     path = os.path.join(work_dir, "labels_csv")
     os.makedirs(path)
     with open(os.path.join(path, "labels.csv"), "w") as f:
-        f.write('Input_id,labeldem,labelgop,labeldjt\n"0012345",1,-1,\n"abc",0,-99,1\n"abc",0,1,1\n')
+        f.write('Input_id,labeldem,labelgop,labeldjt\n"0012345",1,-1,\n"abc",0,-99,1\n"abc",0,1,1\n"a\nb""c",1,,0\n')
     out = files.read_labels_csv(spark, path)
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "int", "int", "int"]
-    assert sorted(map(tuple, out.collect())) == [("0012345", 1, -1, None), ("abc", 0, -99, 1), ("abc", 0, 1, 1)]
+    want = [("0012345", 1, -1, None), ('a\nb"c', 1, None, 0), ("abc", 0, -99, 1), ("abc", 0, 1, 1)]
+    assert sorted(map(tuple, out.collect())) == want
 
 
 def test_submissions_json_round_trip(spark, work_dir):

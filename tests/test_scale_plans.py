@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from threadsift.operators import ordering, versions
-from threadsift.plans import label_jobs, text_jobs
+from threadsift.plans import feed_jobs, label_jobs, text_jobs, vocabulary_jobs
 
 
 def _physical(df) -> str:
@@ -45,3 +45,10 @@ def test_cleaner_filter_is_not_pushed_into_the_steps(spark):
     df = text_jobs.empty_token_comments(spark, tables("sf0.001"))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("\\x1C-\\x1F") == 1
+
+
+def test_texts_are_cleaned_where_they_are_read(spark):
+    for job in (text_jobs.sanitize, vocabulary_jobs.terms_by_subreddit, feed_jobs.scan_comment_lines):
+        below = _physical(job(spark, tables("sf0.001"))).split("CollectMetrics", 1)[1]
+        assert "FileScan" in below or "Scan parquet" in below
+        assert "Exchange" not in below.split("== ")[0]

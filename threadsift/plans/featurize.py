@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from threadsift.operators import cleaning, labels, vocabulary
 from threadsift.sources import files
-from threadsift.sources.catalog import spread
 
 
 def featurize(
@@ -42,7 +41,7 @@ def featurize(
     vocab_path = os.path.join(out_dir, "vocabulary")
     features_path = os.path.join(out_dir, "features")
 
-    prepared = spread(files.read_labelled_csv(spark, prepared_csv).select("id", label_col, "body"))
+    prepared = files.read_labelled_csv(spark, prepared_csv).select("id", label_col, "body")
     bags = cleaning.ngram_tokens(prepared, "body", "tokens", compat=compat)
     bags.select("id", label_col, F.col("tokens").alias("body")).write.mode("errorifexists").parquet(tokens_path)
     docs = spark.read.parquet(tokens_path)

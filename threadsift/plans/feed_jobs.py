@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadsift.operators import cleaning, versions
 from threadsift.sources import feed
-from threadsift.sources.catalog import COMMENT_LINES, COMMENTS, read_table, spread
+from threadsift.sources.catalog import COMMENT_LINES, COMMENTS, read_table
 from threadsift.sources.schemas import COMMENT_RECORD_COLUMNS
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, COMMENT_LINES).select("seq", "file_name", "arrived_at", "line"))
+    return read_table(spark, tables_dir, COMMENT_LINES).select("seq", "file_name", "arrived_at", "line")
 
 
 def scan_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadsift.operators import cleaning, vocabulary
-from threadsift.sources.catalog import spread
 
 FEATURE_TABLE_COLUMNS = ("id", "retrieved_on", "body_fingerprint", "features")
 _VERSION_KEY = ("id", "retrieved_on", "body_fingerprint")
@@ -27,7 +26,7 @@ def body_fingerprint(body: Column) -> Column:
 
 def feature_rows(current: DataFrame, terms: list[str]) -> DataFrame:
     """Feature-table rows for ``current`` (``id``, ``retrieved_on``, ``body``), vectorized from scratch."""
-    docs = spread(current.select("id", "retrieved_on", "body", body_fingerprint(F.col("body")).alias("body_fingerprint")))
+    docs = current.select("id", "retrieved_on", "body", body_fingerprint(F.col("body")).alias("body_fingerprint"))
     docs = cleaning.ngram_tokens(docs, "body", "tokens")
     return vocabulary.vectorize(docs, terms, "tokens", "features").select(*FEATURE_TABLE_COLUMNS)
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from threadsift.functions import text as T
 from threadsift.functions.time import FIRST_SECOND, LAST_SECOND, utc_month
-from threadsift.sources.catalog import spread
 
 SANITIZED_TYPE = "STRUCT<parsed_text: STRING, unigrams: ARRAY<STRING>, bigrams: ARRAY<STRING>, trigrams: ARRAY<STRING>>"
 
@@ -136,7 +135,7 @@ def sql_term_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = uuid.uuid4().hex[:8]
     comments, vocabulary = f"current_comments_{run}", f"vocabulary_{run}"
     latest = dump_jobs.latest_comment_versions(spark, tables_dir)
-    spread(latest.select("id", utc_month(F.col("created_utc")).alias("month"), "body")).createOrReplaceTempView(comments)
+    latest.select("id", utc_month(F.col("created_utc")).alias("month"), "body").createOrReplaceTempView(comments)
     vocabulary_jobs.fit_vocabulary(spark, tables_dir).createOrReplaceTempView(vocabulary)
     try:
         return spark.sql(f"""

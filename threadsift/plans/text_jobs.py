@@ -2,7 +2,7 @@
 
 Every function takes a session and the folder holding the forum tables and
 returns a lazy DataFrame.  Comment rows are kept as they are in the dump,
-repeats included.
+repeats included, and cleaned in the tasks that read them, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadsift.operators import cleaning
-from threadsift.sources.catalog import COMMENTS, SUBMISSIONS, read_table, spread
+from threadsift.sources.catalog import COMMENTS, SUBMISSIONS, read_table
 
 
 def comment_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``id`` and ``body`` of every comment row, spread over the cluster's cores."""
-    return spread(read_table(spark, tables_dir, COMMENTS).select("id", "body"))
+    """``id`` and ``body`` of every comment row."""
+    return read_table(spark, tables_dir, COMMENTS).select("id", "body")
 
 
 def _step_job(upto: str):
@@ -74,7 +74,7 @@ def trigrams_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comment_tokens(spark: SparkSession, tables_dir: str, compat: bool = False, columns=("id",)) -> DataFrame:
     """``columns`` of every comment row plus its token bag ``tokens``."""
-    df = spread(read_table(spark, tables_dir, COMMENTS).select(*dict.fromkeys([*columns, "body"])))
+    df = read_table(spark, tables_dir, COMMENTS).select(*dict.fromkeys([*columns, "body"]))
     return cleaning.ngram_tokens(df, "body", "tokens", compat=compat).select(*columns, "tokens")
 
 
@@ -90,7 +90,7 @@ def combine_ngrams_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sanitize_submission_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaner applied to every submission title."""
-    subs = spread(read_table(spark, tables_dir, SUBMISSIONS).select("id", "title"))
+    subs = read_table(spark, tables_dir, SUBMISSIONS).select("id", "title")
     return cleaning.sanitize(subs, "title").select("id", "parsed_text", "unigrams", "bigrams", "trigrams")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadsift.operators import cleaning, joins, vocabulary
 from threadsift.operators.summary import one_row
 from threadsift.plans.label_jobs import label_rows
-from threadsift.sources.catalog import COMMENTS, read_table, spread, stored
+from threadsift.sources.catalog import COMMENTS, read_table, stored
 
 CAPPED_VOCAB_SIZE = 1000
 SUBREDDIT_TOKEN_PREFIX = "r/"
@@ -23,7 +23,7 @@ SUBREDDIT_TOKEN_PREFIX = "r/"
 def labelled_documents(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
     """``id``, ``labeldjt`` and the token bag ``tokens`` of every labelled comment row."""
     labelled = joins.join_labels_comments(label_rows(spark, tables_dir), read_table(spark, tables_dir, COMMENTS))
-    docs = spread(labelled.select("id", "labeldjt", "body"))
+    docs = labelled.select("id", "labeldjt", "body")
     return cleaning.ngram_tokens(docs, "body", "tokens", compat=compat).select("id", "labeldjt", "tokens")
 
 
@@ -70,7 +70,7 @@ def vectorize_binary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vectorize_all_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every comment row of the dump as a count vector over the labelled-corpus vocabulary."""
     vocab = fit_vocabulary(spark, tables_dir)
-    comments = spread(read_table(spark, tables_dir, COMMENTS).select("id", "retrieved_on", "body"))
+    comments = read_table(spark, tables_dir, COMMENTS).select("id", "retrieved_on", "body")
     docs = cleaning.ngram_tokens(comments, "body", "tokens")
     return vocabulary.vectorize(docs, vocab, "tokens").select("id", "retrieved_on", "features")
 
@@ -82,7 +82,7 @@ def top_terms_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def terms_by_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per forum, the ten terms found in the most of its comment rows."""
-    comments = spread(read_table(spark, tables_dir, COMMENTS).select("subreddit", "body"))
+    comments = read_table(spark, tables_dir, COMMENTS).select("subreddit", "body")
     docs = cleaning.ngram_tokens(comments, "body", "tokens")
     return vocabulary.top_terms_per_group(docs, "subreddit", "tokens", 10)
 
@@ -113,7 +113,7 @@ def featurize_with_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     comments = read_table(spark, tables_dir, COMMENTS).select("id", "subreddit", "body")
     labels = label_rows(spark, tables_dir)
     docs = labels.join(comments, labels["Input_id"] == comments["id"], "inner").select("id", "labeldjt", "subreddit", "body")
-    docs = cleaning.ngram_tokens(spread(docs), "body", "tokens")
+    docs = cleaning.ngram_tokens(docs, "body", "tokens")
     forum_token = F.when(F.col("subreddit").isNotNull(), F.array(F.concat(F.lit(SUBREDDIT_TOKEN_PREFIX), "subreddit")))
     docs = stored(docs).withColumn("body", F.concat("tokens", F.coalesce(forum_token, F.array().cast("array<string>"))))
     tf = vocabulary.term_frequencies(docs, "body", [])

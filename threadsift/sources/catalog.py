@@ -26,16 +26,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows out by content over as many partitions as the session shuffles to.
-
-    For rows that a join or an aggregation has left in few partitions, or that
-    came in one file, before work on their texts.  Nothing runs while the plan is
-    being built.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *df.columns[:1])
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can read.
 

@@ -40,12 +40,14 @@ def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Types are inferred in one pass over the file; the id is then read as a
     string whatever it looks like, so an id made only of digits keeps its
-    leading zeros.
+    leading zeros.  Quoted ids may hold line breaks; each file is therefore read
+    by one task, and several files in parallel.
     """
-    reader = spark.read.options(**CSV_OPTIONS, emptyValue=_EMPTY_MARK)
+    options = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
+    reader = spark.read.options(**options)
     inferred = reader.option("inferSchema", "true").csv(path).schema
     fields = [T.StructField(f.name, T.StringType() if f.name == "Input_id" else f.dataType) for f in inferred.fields]
-    df = spark.read.options(**CSV_OPTIONS, emptyValue=_EMPTY_MARK, enforceSchema="false").schema(T.StructType(fields)).csv(path)
+    df = spark.read.options(**options, enforceSchema="false").schema(T.StructType(fields)).csv(path)
     comment_id = F.when(F.col("Input_id") == _EMPTY_MARK, F.lit("")).otherwise(F.col("Input_id"))
     return df.select(comment_id.alias("Input_id"), *[F.col(c).try_cast("int").alias(c) for c in LABEL_COLUMNS])
 
