@@ -48,32 +48,21 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _WordHashes(dict):
-    """Hashes of words by word, each computed once until it is forgotten."""
-
-    def forget(self, above: int = 1 << 18) -> None:
-        if len(self) > above:
-            self.clear()
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def shingles(text: str | None, hashes: dict[bytes, int], width: int = SHINGLE_WORDS) -> np.ndarray:
+def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the runs of ``width`` words; of all words where they are fewer, and none without words.
 
     Words are parted by ASCII white space, with A-Z in lower case.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    values = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+    values = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), dtype=">u8").astype(np.uint64)
     width = min(width, len(values))
     if not width:
         return values
     runs = np.full(len(values) - width + 1, width, dtype=np.uint64)
     for n in range(width):
-        runs = _mixed(runs * _GOLDEN + values[n : n + len(runs)])
-    return np.unique(runs)
+        runs = runs * _GOLDEN + values[n : n + len(runs)]
+    runs = np.sort(_mixed(runs))
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
 def rank_shingles(slots: np.ndarray, owner: np.ndarray, values: np.ndarray) -> None:
@@ -127,14 +116,11 @@ def _described(text: Column) -> Column:
     """Struct of the text's number of shingles, the 128-bit digest of its set, and the bands."""
 
     @F.pandas_udf("n_shingles long, digest binary, bands array<long>")
-    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for texts in batches:
-            hashes.forget()
-            sets = [shingles(text, hashes) for text in texts]
-            digests = [xxhash.xxh3_128_digest(s) for s in sets]
-            keys = list(bands(signatures(sets)).view(np.int64))
-            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "digest": digests, "bands": keys})
+    def describe(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(text) for text in texts]
+        digests = [xxhash.xxh3_128_digest(s) for s in sets]
+        keys = list(bands(signatures(sets)).view(np.int64))
+        return pd.DataFrame({"n_shingles": [len(s) for s in sets], "digest": digests, "bands": keys})
 
     return describe(text)
 
@@ -225,10 +211,8 @@ def links(docs: DataFrame, prints: DataFrame) -> DataFrame:
     texts = keyed.join(placed, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
         for batch in batches:
-            hashes.forget()
-            yield batch.assign(text=[shingles(text, hashes).tobytes() for text in batch["text"]]).rename(columns={"text": "held"})
+            yield batch.assign(text=[shingles(text).tobytes() for text in batch["text"]]).rename(columns={"text": "held"})
 
     schema = "root binary, digest binary, cells array<struct<low: long, high: long>>, held binary"
     held = texts.select("root", "digest", "cells", "text").mapInPandas(spell, schema)
