@@ -2,11 +2,14 @@
 
 import os
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from threadsift.operators import classifier, sampling
 from threadsift.plans import classifier_jobs, feed_jobs, label_jobs
+from threadsift.streaming import feed_stream
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +80,48 @@ def test_each_comment_counts_once_in_every_grouping(spark, folder):
     assert len(means) == 1
 
 
+def test_a_saved_classifier_scores_without_training(spark, folder, work_dir, monkeypatch):
+    saved = classifier_jobs.trained_classifier(spark, folder)
+    monkeypatch.setattr(classifier, "train", None)
+    scores = {r.id: r for r in classifier_jobs.score_comments(spark, folder, saved).collect()}
+    assert len(scores) == 80 and scores["c0"].p_positive > 0.5 > scores["c1"].p_positive
+    assert classifier_jobs.predicted_stance_report(spark, folder, saved).count() == 9
+    # Made-up feed records: the first is delivered twice.
+    lines = [f'{{"id":"n{n}","body":"{body}","retrieved_on":9}}' for n, body in enumerate(("good fine day 0", "bad poor day 1"))]
+    landing, out, checkpoint = (os.path.join(work_dir, f"{name}-{uuid.uuid4().hex}") for name in ("landing", "out", "checkpoint"))
+    feed = spark.createDataFrame([(n, "f", None, line) for n, line in enumerate([*lines, lines[0]])], "seq long, file_name string, arrived_at timestamp, line string")
+    feed.write.parquet(landing)
+    feed_stream.await_all([feed_stream.start_score(feed_stream.read_feed_stream(spark, landing), saved, out, checkpoint)])
+    streamed = {r.id: (r.positive, r.negative) for r in spark.read.parquet(out).collect()}
+    assert spark.read.parquet(out).count() == 2
+    assert streamed == {f"n{n}": (scores[f"c{n}"].p_positive, scores[f"c{n}"].p_negative) for n in (0, 1)}
+
+
+def test_sample_for_labelling_takes_open_comments_of_every_forum(spark, folder, work_dir):
+    path = os.path.join(work_dir, f"test-{uuid.uuid4().hex}")
+    comments = spark.read.parquet(os.path.join(folder, "comments.parquet"))
+    body = F.when(F.col("id").endswith("9"), "[deleted]").when(F.col("id").endswith("8"), "?").otherwise(F.col("body"))
+    forum = F.when(F.col("id").endswith("1"), F.lit(None)).when(F.col("id").endswith("2"), "Small").otherwise("big")
+    comments.withColumns({"body": body, "subreddit": forum}).write.parquet(os.path.join(path, "comments.parquet"))
+    for name in ("comment_labels", "submissions", "comment_lines"):
+        table = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        (table.where("Input_id < 'c2'") if name == "comment_labels" else table).write.parquet(os.path.join(path, f"{name}.parquet"))
+    saved = classifier_jobs.trained_classifier(spark, folder)
+    drawn = classifier_jobs.labelling_sample(spark, path, saved).collect()
+    assert sorted(map(tuple, drawn), key=str) == sorted(map(tuple, classifier_jobs.labelling_sample(spark, path, saved).collect()), key=str)
+    ids = [r.id for r in drawn]
+    assert len(set(ids)) == len(ids) and all(i >= "c2" and i[-1] not in "89" for i in ids)
+    assert all(0.01 <= r.weight <= 0.51 for r in drawn)
+    by_forum = Counter(r.subreddit for r in drawn)
+    assert by_forum == {"big": 20, "Small": 7, None: 6}
+
+
+def test_draws_follow_the_weights(spark):
+    rows = spark.range(4000).select(F.col("id").cast("string").alias("id"), (F.col("id") % 400).alias("g"), F.when(F.col("id") < 400, 4.0).otherwise(1.0).alias("w"))
+    heavy = sampling.weighted_sample(rows, "g", "w", "id", 1, seed=3).where("w = 4").count()
+    assert 400 * 4 / 13 - 40 < heavy < 400 * 4 / 13 + 40
+
+
 def test_no_labels_give_no_rows(spark, folder, work_dir):
     empty = os.path.join(work_dir, f"test-{uuid.uuid4().hex}")
     for name in ("comments", "submissions", "comment_labels", "comment_lines"):
