@@ -17,9 +17,7 @@ PATH = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 
 
 def texts():

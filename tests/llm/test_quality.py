@@ -15,12 +15,16 @@ def plain(text):
     for n, window in enumerate(windows):
         if windows.count(window) > 1:
             covered.update(range(n, n + 8))
-    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines), len(lines) - len(set(lines)), len(covered))
+    rows = [line for line in text.split("\n") if re.fullmatch(r"[ \t]*\|.*\|[ \t\r]*", line)]
+    return (
+        len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines), len(lines) - len(set(lines)), len(covered),
+        sum(row.count("|") for row in rows), len(re.findall("[\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]", text)),
+    )
 
 
 def texts():
     rng = random.Random(5)
-    out = [None, "", " \n\t ", "one", "a b é\x0bc\x1cd", "x\n\nx\n x\nx ", "##|| <a> & $5 50%", " lead and trail "]
+    out = [None, "", " \n\t ", "one", "a b é\x0bc\x1cd", "x\n\nx\n x\nx ", "##|| <a> & $5 50%", " lead and trail ", "| a | b |\n|-|\n a | b\n| c |x", "漢字 かな ไทย é"]
     for _ in range(80):
         out.append("".join(rng.choice(["a", "b", "𝛼c"]) + rng.choice([" ", "\n", "  ", "\r\n"]) for _ in range(rng.randint(1, 60))))
     return [*out, "a b c d e f g h " * 5, " ".join(map(str, range(400)))]
@@ -51,3 +55,20 @@ def test_policies_and_ablation(spark):
     for rule, failed, only in quality.ablation(entries).collect():
         bit = quality.bits([rule])
         assert (failed, only) == (sum(f & bit > 0 for f in failures), sum(f == bit for f in failures))
+
+
+def test_tables_and_unspaced_scripts_pass_and_noise_does_not(spark):
+    table = "\n".join(f"| item{n} | {n} | a note |" for n in range(20))
+    japanese = "\n".join(f"これは{n}行目の普通の文章であり読みやすい日本語です。" for n in range(60))
+    menu = " | ".join(f"entry{n}" for n in range(60))
+    noise = " ".join(f"word{n}$$$" for n in range(60))
+    long_words = " ".join(f"{n}{'x' * 20}" for n in range(60))
+    rows = [(1, table), (2, japanese), (3, menu), (4, noise), (5, long_words)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.row.doc_id for r in quality.ledger(docs).where(quality.passes()).collect()} == {1, 2}
+
+
+def test_filtering_the_ledger_measures_once(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    measure_once, filtered = (df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") for df in (quality.ledger(docs), quality.ledger(docs).where(quality.passes())))
+    assert filtered == measure_once > 0

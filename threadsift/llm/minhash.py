@@ -200,9 +200,9 @@ def links(docs: DataFrame, prints: DataFrame) -> DataFrame:
     one_of = F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("one")
     sets = corpus.stored(prints.where("n_shingles > 0").groupBy("digest").agg(one_of, F.first("bands").alias("bands")))
     members = corpus.stored(sets.join(_families(sets), "digest").select("digest", "root", "one.*"))
-    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("n_sets"), F.sum("n_shingles").alias("n_held"))
-    n_parts = F.ceil(F.greatest(F.col("n_sets") / PART_SETS, F.col("n_held") / PART_SHINGLES))
-    placed = members.join(sizes.select(F.col("root").alias("family"), n_parts.alias("n_parts")), F.col("root") == F.col("family"))
+    n_parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_SETS, F.sum("n_shingles") / PART_SHINGLES))
+    large = members.groupBy("root").agg(n_parts.alias("n_parts")).where("n_parts > 1")
+    placed = members.join(large, "root", "left").withColumn("n_parts", F.coalesce("n_parts", F.lit(1).cast("long")))
     own = F.pmod(F.xxhash64("digest"), F.col("n_parts"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1), lambda other: (other != own) | (F.col("n_parts") == 1))
     cells = F.transform(others, lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))

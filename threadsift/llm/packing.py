@@ -34,6 +34,8 @@ GROWTH = 0.2
 FILLED = 0.99
 #: How a byte-level tokenizer parts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Strings that have an id of their own, wherever they stand in a text, as in the vocabulary's tokenizer file.
+SPECIAL = {"<|endoftext|>": 50256}
 #: White space that is too long for ``PATTERN``, whose look-ahead keeps every step in memory.
 LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
@@ -46,15 +48,17 @@ def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
     space is parted there in advance and merged as one piece.
     """
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    ordinary, blank = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={}) for pattern in (PATTERN, r"\s+"))
+    ordinary, blank = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens=SPECIAL) for pattern in (PATTERN, r"\s+"))
+
+    encoded = lambda text: ordinary.encode_to_numpy(text, allowed_special="all")
 
     def encode(text: str) -> np.ndarray:
         parts, at = [], 0
         for found in LONG_BLANK.finditer(text):
             end = found.end() - (found.end() < len(text))
-            parts += [ordinary.encode_to_numpy(text[at : found.start()]), blank.encode_to_numpy(text[found.start() : end])]
+            parts += [encoded(text[at : found.start()]), blank.encode_to_numpy(text[found.start() : end])]
             at = end
-        return np.concatenate([*parts, ordinary.encode_to_numpy(text[at:])])
+        return np.concatenate([*parts, encoded(text[at:])])
 
     return encode
 
