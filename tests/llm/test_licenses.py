@@ -1,5 +1,8 @@
 """Licence texts in changed dress, and texts that are no licence.  All documents are made up."""
 
+import re
+import textwrap
+
 from threadsift.llm import licenses
 
 
@@ -58,3 +61,42 @@ def test_licences_of_several_paragraphs_inside_longer_documents(spark):
     found = licenses.find_licenses(docs, spark.createDataFrame(licenses.KNOWN, "license_id string, text string")).collect()
     assert {(name, name, False) for name in texts} <= {(r.doc_id, r.license_id, r.whole) for r in found}
     assert [r.n_places for r in found if r.doc_id == "MIT"] == [1]
+
+
+def copies(text):
+    """The text as projects really have it: wrapped anew, in comments, in capitals, with holders and markers of their own."""
+    if re.search(r"(?m)^ *Copyright", text):
+        # Texts with a copyright line of their own are passed on as they were published.
+        yield from (text, textwrap.indent(text, " * "), text.upper())
+        return
+    paragraphs = [" ".join(part.split()) for part in re.split(r"\n\s*\n", text)]
+    wrap = lambda width, prefix="": "\n\n".join(textwrap.fill(part, width, initial_indent=prefix, subsequent_indent=prefix) for part in paragraphs)
+    yield wrap(60)
+    yield wrap(100, " * ")
+    yield wrap(76, "# ").upper()
+    yield f"Copyright 2014-2020 A. Person <a@b.example>\n{wrap(79)}"
+    yield f"Copyright (c) Some Company, Inc. and its affiliates\n{wrap(79, '// ')}"
+    if licenses.BSD_2[:40] in text:
+        named = wrap(79).replace("the copyright holder nor", "Some Company, Inc. nor")
+        yield re.sub(r"(?m)^[123]\. ", "* ", named)
+        yield re.sub(r"(?m)^([123])\. ", r"(\1) ", named).replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "SOME COMPANY AND\nCONTRIBUTORS").replace("HOLDER OR", "OWNER OR")
+
+
+def test_copies_of_every_grant_are_found(spark):
+    made = [(f"{n} {at}", license_id, text) for n, (license_id, grant) in enumerate(licenses.GRANTS) for at, text in enumerate(copies(grant))]
+    docs = spark.createDataFrame([(key, f"Read me.\n\n{text}\n\nThat is all.") for key, _, text in made], "doc_id string, text string")
+    found = {(r.doc_id, r.license_id) for r in licenses.find_licenses(docs, spark.createDataFrame(licenses.KNOWN, "license_id string, text string")).collect()}
+    assert [(key, license_id) for key, license_id, _ in made if (key, license_id) not in found] == []
+
+
+def test_sentences_and_identifiers(spark):
+    lines = {
+        "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0-or-later",
+        "Licensed under CC0 1.0.": "CC0-1.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0-only",
+        "Copyright holders may choose any licence.": None,
+    }
+    docs = spark.createDataFrame([(line, f"code\n{line}\nmore code") for line in lines], "doc_id string, text string")
+    found = licenses.find_licenses(docs, spark.createDataFrame(licenses.KNOWN, "license_id string, text string")).collect()
+    assert {r.doc_id: r.license_id for r in found} == {line: of for line, of in lines.items() if of}

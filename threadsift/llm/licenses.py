@@ -26,7 +26,7 @@ EQUIVALENT = {
     "favour": "favor",
     "https?": "http",
     "gnu gpl": "gnu general public license",
-    r"\bv(?:ersion)? ?(?=[0-9])": "version ",
+    r"\bv(?:ersion)?\s{0,3}(?=[0-9])": "version ",
 }
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -91,45 +91,82 @@ not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.
 #: Full texts, in files named by their SPDX identifier.
 FULL_TEXTS = [(path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
 
-#: SPDX identifier (or a name for what has none) and a text that grants or states the licence.
-KNOWN = [
+#: How a work names its licence in a sentence, and the licence's SPDX identifier.
+NAMES = {
+    "the MIT License": "MIT",
+    "the ISC License": "ISC",
+    "the Apache License, Version 2.0": "Apache-2.0",
+    "the BSD 2-Clause License": "BSD-2-Clause",
+    "the BSD 3-Clause License": "BSD-3-Clause",
+    "the Mozilla Public License, version 2.0": "MPL-2.0",
+    "the GNU General Public License, version 2": "GPL-2.0-only",
+    "the GNU General Public License, version 3": "GPL-3.0-only",
+    "the GNU Lesser General Public License, version 2.1": "LGPL-2.1-only",
+    "the GNU Lesser General Public License, version 3": "LGPL-3.0-only",
+    "the GNU Affero General Public License, version 3": "AGPL-3.0-only",
+    "CC0 1.0": "CC0-1.0",
+    "CC BY 4.0": "CC-BY-4.0",
+    "CC BY-SA 4.0": "CC-BY-SA-4.0",
+    "CC BY-NC 4.0": "CC-BY-NC-4.0",
+}
+SENTENCES = ("Released under {}.", "Licensed under {}.", "Distributed under {}.", "This work is licensed under {}.", "This project is licensed under {}.")
+IDENTIFIER = "SPDX-License-Identifier: {}"
+
+#: SPDX identifier (or a name for what has none) and a text that grants the licence.
+GRANTS = [
     ("MIT", MIT),
     ("MIT", "MIT License\n" + MIT),
     ("MIT", "The MIT License (MIT)\n" + MIT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
     ("ISC", ISC),
     ("ISC", "ISC License\n" + ISC),
     ("Apache-2.0", APACHE_HEADER),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Released under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
     ("BSD-2-Clause", BSD_2 + BSD_END),
     ("BSD-3-Clause", BSD_2 + BSD_3 + BSD_END),
     ("GPL-2.0-or-later", GNU_HEADER.format("", "2")),
     ("GPL-3.0-or-later", GNU_HEADER.format("", "3")),
     ("LGPL-3.0-or-later", GNU_HEADER.format("Lesser ", "3")),
+    ("AGPL-3.0-or-later", GNU_HEADER.format("Affero ", "3")),
     ("MPL-2.0", MPL_HEADER),
     *FULL_TEXTS,
 ]
+#: All texts that are looked for: grants, sentences that name a licence, and identifier lines.
+KNOWN = [
+    *GRANTS,
+    *((license_id, sentence.format(name)) for name, license_id in NAMES.items() for sentence in SENTENCES),
+    *((license_id, IDENTIFIER.format(license_id)) for license_id in sorted({*NAMES.values(), *(i for i, _ in GRANTS)} - {"all-rights-reserved"})),
+]
+
+#: A line that says whose the copyright is: it has a year, or a name in place of what licences say about copyright.
+COPYRIGHT_LINE = (
+    r"(?m)^[ \t\r*#/;-]*+(?:(?:(?i:copyright)\b|\([cC]\)|©)[^\n]*(?:[0-9]{4}|(?i:<year>|\[year\]))[^\n]*"
+    r"|(?:(?i:copyright)\b(?: *(?:\([cC]\)|©))?|©) +(?i:by +)?(?!(?i:holder|owner|notice|law|licen|statement|permission|interest|on\b))\p{Lu}[^\n]{0,200})$"
+)
+#: What BSD texts fill in or number as they like, as pattern and canonical form; only texts with ``BSD_SIGN`` are searched.
+BSD_SIGN = "redistribution"
+BSD_BLANKS = {
+    r"(?m)^ ?(?:[0-9]{1,2}|[a-d]) (?=redistributions? |neither )": "",
+    r"(?s)\bneither\s+the\s+names?\s+of\s.{1,300}?\snor\s+the\s+names\s+of\s+(?:its|their|any)\s": "neither the name of the copyright holder nor the names of its ",
+    r"(?s)\bsoftware\s+is\s+provided\s+by\s.{1,300}?\sas\s+is\s": "software is provided by the copyright holders and contributors as is ",
+    r"(?s)\bin\s+no\s+event\s+shall\s.{1,300}?\sbe\s+liable\s+for\s+any\s+direct\s": "in no event shall the copyright holder or contributors be liable for any direct ",
+}
 
 
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines, with a space for all punctuation but line breaks, and with one spelling."""
-    out = F.lower(text)
-    out = F.regexp_replace(out, r"(?m)^[ \t\r*#/;-]*+(?:copyright\b|\(c\)|©)[^\n]*(?:[0-9]{4}|<year>|\[year\])[^\n]*$", "")
+    out = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     for pattern, same in EQUIVALENT.items():
         out = F.regexp_replace(out, pattern, same)
-    return out
+    filled = F.transform(F.array(out), _without_bsd_blanks)
+    return F.get(filled, F.lit(0))
+
+
+def _without_bsd_blanks(text: Column) -> Column:
+    out = text
+    for pattern, same in BSD_BLANKS.items():
+        out = F.regexp_replace(out, pattern, same)
+    return F.when(text.contains(BSD_SIGN), out).otherwise(text)
 
 
 def _joined(canonical_text: Column) -> Column:
