@@ -4,6 +4,8 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from threadsift.llm import lines
 
 
@@ -75,3 +77,29 @@ def test_short_lines_and_lines_without_spaces_can_recur(spark):
     texts = [f"Share\n}}\nown{'x' * n}" for n in range(202)]
     found = dropped(spark, [*texts, notice.format(2019), notice.format(2020) + "\nend"])
     assert found == {0: [], **{n: [0] for n in range(1, 202)}, 202: [], 203: [0]}
+
+
+def test_large_branches_are_divided_and_give_the_same_lines(spark, monkeypatch):
+    rng = random.Random(6)
+    word = lambda: f"{rng.choice('bcdfgh')}{rng.choice('aeiou')}{rng.choice('klmnp')}{rng.choice('aeiou')}"
+    notices = [f"please note that {' '.join(word() for _ in range(17))}" for _ in range(40)]
+    texts = []
+    for n in range(400):
+        words = rng.choice(notices).split()
+        for at in (7, 12):
+            words[at] = word() + "x"
+        texts.append(f"{' '.join(words)}\nplease note that {' '.join(word() for _ in range(17))}")
+    want = dropped(spark, texts)
+    assert sum(map(len, want.values())) > 300
+    monkeypatch.setattr(lines, "BRANCH_SIZE", 50)
+    assert dropped(spark, texts) == want
+
+
+def test_no_part_of_a_large_branch_holds_much_of_it(spark):
+    # 100,000 made-up templates with one opening, whose other words are drawn evenly from 500.
+    drawn = lambda: F.transform(F.sequence(F.lit(4), F.lit(12)), lambda at: F.pmod(F.hash("id", at), F.lit(500)).cast("smallint"))
+    opening = F.array(*[F.lit(n).cast("smallint") for n in (1, 2, 3)])
+    templates = spark.range(100_000).select(F.lit(12).alias("n_words"), F.concat(opening, drawn()).alias("codes"))
+    for block in range(3):
+        largest = templates.groupBy(lines._block_hash(block)).count().agg(F.max("count")).first()[0]
+        assert largest < 100

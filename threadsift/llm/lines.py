@@ -36,6 +36,8 @@ SHORT, REPEATED_SHORT_WORDS = 3, 200
 MARKS = 1 << 22
 #: The templates of a branch are merged in so many parts first, and then those that are left.
 PARTS = 16
+#: A branch that still has more templates is not gathered; they meet by the words that they share behind the leading ones.
+BRANCH_SIZE = 10_000
 
 TEMPLATE = "n_words int, branch long, part int, leaf long, n_fixed int, codes array<smallint>, wild array<int>, leaves array<long>"
 
@@ -78,7 +80,7 @@ def _merge_branch(templates: Iterable[dict]) -> list[dict]:
     kept, with_block = [], {}
     for new in templates:
         codes, n = new["codes"], new["n_words"]
-        n_blocks = n // FIXED_TO_DIFFERING + 1
+        n_blocks = _n_blocks(n)
         blocks = [(b, tuple(codes[b * n // n_blocks : (b + 1) * n // n_blocks])) for b in range(n_blocks)]
         for at in sorted({at for block in blocks for at in with_block.get(block, ())}):
             old = kept[at]
@@ -115,6 +117,25 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(done, schema)
 
 
+def _merged_parts(templates: DataFrame) -> DataFrame:
+    """The templates after those of each ``part`` of a branch met in one task."""
+    keys = ["n_words", "branch", "part"]
+    return templates.repartition(*keys).sortWithinPartitions(*keys, "leaf").mapInArrow(_merge, TEMPLATE)
+
+
+def _n_blocks(n_words: int) -> int:
+    """More blocks than words that may differ, so that templates which agree have one in common."""
+    return n_words // FIXED_TO_DIFFERING + 1
+
+
+def _block_hash(block: int) -> F.Column:
+    """A hash of one block of the words behind the leading ones; a line with fewer blocks begins again with its first."""
+    n_blocks = F.floor(F.col("n_words") / FIXED_TO_DIFFERING) + 1
+    at, behind = F.lit(block) % n_blocks, F.col("n_words") - LEADING_WORDS
+    start, end = F.floor(at * behind / n_blocks), F.floor((at + 1) * behind / n_blocks)
+    return F.hash(at, F.slice("codes", (start + LEADING_WORDS + 1).cast("int"), (end - start).cast("int")))
+
+
 def _shared_templates(parsed: DataFrame) -> DataFrame:
     """``leaf``, ``template`` and ``n_wild`` (its words that differ) of lines that share a template with different lines."""
     mark = F.pmod(F.xxhash64("n_words", "branch"), F.lit(MARKS)).cast("int")
@@ -128,9 +149,17 @@ def _shared_templates(parsed: DataFrame) -> DataFrame:
     templates = near.groupBy("n_words", "branch", "leaf").agg(F.min("n_fixed").alias("n_fixed"), F.first("codes").alias("codes"))
     part = F.pmod("leaf", F.lit(PARTS)).cast("int")
     merged = templates.select("n_words", "branch", part.alias("part"), "leaf", "n_fixed", "codes", F.array().cast("array<int>").alias("wild"), F.array("leaf").alias("leaves"))
-    for _ in range(2):
-        keys = ["n_words", "branch", "part"]
-        merged = merged.repartition(*keys).sortWithinPartitions(*keys, "leaf").mapInArrow(_merge, TEMPLATE).withColumn("part", F.lit(0))
+    merged = corpus.stored(_merged_parts(merged))
+    branch = ["n_words", "branch"]
+    large = merged.groupBy(*branch).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BRANCH_SIZE).select(*branch)
+    longest = corpus.stored(large).agg(F.max("n_words")).first()[0]
+    if longest is None:
+        merged = _merged_parts(merged.withColumn("part", F.lit(0)))
+    else:
+        divided = merged.join(large, branch, "left_semi")
+        for block in range(_n_blocks(longest)):
+            divided = _merged_parts(divided.withColumn("part", _block_hash(block)))
+        merged = _merged_parts(merged.join(large, branch, "left_anti").withColumn("part", F.lit(0))).union(divided)
     return merged.where(F.size("leaves") > 1).select(F.explode("leaves").alias("leaf"), F.col("leaf").alias("template"), F.size("wild").alias("n_wild"))
 
 
