@@ -75,7 +75,7 @@ def test_plan_places_every_piece_in_few_sequences(lengths):
     rng = np.random.default_rng(1)
     drawn = {"mixed": rng.integers(1, 513, 20_000), "large": rng.integers(100, 400, 5000), "one": np.full(1001, 200), "few": np.array([512, 3, 300, 212])}[lengths]
     counts = np.bincount(drawn, minlength=513).tolist()
-    patterns = packing.plan(counts)
+    patterns, bound = packing.plan(counts)
     placed = Counter()
     for pattern, n in patterns.items():
         assert n > 0 and sum(pattern) <= 512
@@ -83,4 +83,5 @@ def test_plan_places_every_piece_in_few_sequences(lengths):
             placed[length] += n
     assert [placed[n] for n in range(513)] == counts
     fewest = max(-(-int(drawn.sum()) // 512), int((drawn > 256).sum()), -(-len(drawn) // (512 // int(drawn.min()))))
+    assert fewest <= bound + 1 and bound <= sum(patterns.values())
     assert sum(patterns.values()) <= fewest * (1.01 if lengths == "mixed" else 1.1) + 1

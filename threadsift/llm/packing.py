@@ -3,20 +3,24 @@
 How to fill sequences depends only on how many pieces there are of each length,
 so the plan is made from that histogram: which patterns of lengths to use, and how
 often.  That is a linear program over patterns.  Every length has a price, a
-knapsack finds the dearest pattern, patterns are taken in whole numbers, and
-prices are multiplied up where pieces remain.  Best fit places the few left over.
+knapsack finds the dearest patterns, these take what shares of the pieces they can,
+and prices are multiplied up where pieces remain.  The same prices give a lower
+bound for any packing.  Shares are then rounded down, the pieces left over are
+placed by whole patterns in the same way, and the last few by best fit.
 Pieces then find their place by their length and their number within it.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import os
 import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -126,36 +130,68 @@ def _best_fit(left: list[int]) -> Counter[tuple[int, ...]]:
     return sum(open_.values(), Counter())
 
 
-def plan(counts: list[int]) -> Counter[tuple[int, ...]]:
-    """How often to use each pattern of lengths, so that all pieces are placed in few sequences.
+class Plan(NamedTuple):
+    """How often to use each pattern of lengths, and how many sequences any packing needs at least."""
 
-    ``counts[n]`` is the number of pieces of length ``n``, and the last index is
-    the capacity.  The number of patterns depends on the capacity, not on the
-    number of pieces.
+    patterns: Counter[tuple[int, ...]]
+    lower_bound: int
+
+
+def _by_prices(left: np.ndarray, whole: bool) -> tuple[Counter[tuple[int, ...]], float]:
+    """Take patterns by multiplicative weights until none fits; ``left`` keeps what they don't place.
+
+    Amounts are whole numbers or shares.  The second result is the best bound that
+    the prices prove: what all pieces cost over what the dearest pattern holds.
     """
-    capacity, left = len(counts) - 1, [0, *counts[1:]]
-    lengths, weight, patterns = np.arange(capacity + 1), np.ones(capacity + 1), Counter()
+    capacity, counts = len(left) - 1, left.copy()
+    lengths, weight, patterns, bound = np.arange(capacity + 1), np.ones(capacity + 1), Counter(), 0.0
     for _ in range(ROUNDS):
-        _, put = _dearest_fill(np.where(np.array(left) > 0, lengths / capacity * weight, -1.0))
-        taken = 0
+        price = lengths / capacity * weight
+        best, put = _dearest_fill(np.where(left > 0, price, -1.0))
+        if best[capacity] > 0:
+            bound = max(bound, float(counts @ np.where(left > 0, price, 0) / best[capacity]))
+        taken = 0.0
         for length in range(capacity, 0, -1):
-            if not left[length]:
+            if left[length] <= 0:
                 continue
             pattern, room = [length], capacity - length
             while room:
                 pattern += [put[room]] if put[room] else []
                 room -= put[room] or 1
-            n = min(left[k] // m for k, m in Counter(pattern).items())
-            if n and sum(pattern) >= FILLED * capacity:
+            uses = Counter(pattern)
+            n = min(left[k] / m for k, m in uses.items())
+            n = float(int(n)) if whole else n
+            if n > 0 and sum(pattern) >= FILLED * capacity:
                 patterns[tuple(pattern)] += n
                 taken += n
-                for k in pattern:
-                    left[k] -= n
+                for k, m in uses.items():
+                    left[k] -= n * m
+                    left[k] *= left[k] > 1e-9 * counts[k]
         if not taken:
             break
-        weight *= (1 + GROWTH) ** (np.array(left) / np.maximum(counts, 1))
+        weight *= (1 + GROWTH) ** (left / np.maximum(counts, 1))
         weight /= weight.max()
-    return patterns + _best_fit(left)
+    return patterns, bound
+
+
+def plan(counts: list[int]) -> Plan:
+    """A plan that places all pieces in few sequences.
+
+    ``counts[n]`` is the number of pieces of length ``n``, and the last index is
+    the capacity.  The number of patterns depends on the capacity, not on the
+    number of pieces.
+    """
+    capacity, left = len(counts) - 1, np.array([0, *counts[1:]], dtype=np.float64)
+    shares, bound = _by_prices(left.copy(), whole=False)
+    patterns = Counter({pattern: int(n) for pattern, n in shares.items() if n >= 1})
+    for pattern, n in patterns.items():
+        for length in pattern:
+            left[length] -= n
+    more, _ = _by_prices(left, whole=True)
+    patterns.update({pattern: int(n) for pattern, n in more.items()})
+    patterns.update(_best_fit([int(n) for n in left]))
+    # Pieces over half the capacity need a sequence each, whatever the prices say.
+    return Plan(patterns, max(math.ceil(bound - 1e-6), sum(counts[capacity // 2 + 1 :])))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -173,7 +209,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     # One entry for each length in each pattern: the first number it serves, and where that piece goes.
     entries, served, sequence = [], Counter(), 0
-    for pattern, n in sorted(plan(counts).items()):
+    for pattern, n in sorted(plan(counts).patterns.items()):
         offset = 0
         for length in pattern:
             entries.append((length, served[length], sequence, offset))
