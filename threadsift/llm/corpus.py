@@ -1,35 +1,14 @@
-"""What the corpus jobs share: reading a table and cutting a plan where its rows are stored."""
+"""What the corpus jobs share: the documents table, and cutting a plan where its rows are stored."""
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
-from threadsift.sources.catalog import read_table
+from threadsift.sources.catalog import read_table, shared_folder, stored
+
+__all__ = ["documents", "shared_folder", "stored"]
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents table: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``."""
     return read_table(spark, tables_dir, "documents")
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which every executor can read.
-
-    It is the one that ``spark.checkpoint.dir`` names.  Only a session on this
-    machine alone may go without one; it gets a fresh temporary folder.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
-    return context.getCheckpointDir()
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared folder, so that losing an executor loses none of it."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
