@@ -5,7 +5,8 @@ import uuid
 
 from conftest import tables
 from helpers import rows
-from threadsift.sources import dumps, months
+from threadsift.sources import dumps
+from threadsift.sources.months import MonthlyComments
 from threadsift.sources.schemas import COMMENT_DUMP_SCHEMA, SUBMISSION_SCHEMA
 
 
@@ -18,22 +19,46 @@ def comment(id_, created, body="x"):
 
 
 def test_a_month_delivered_again_replaces_only_itself(spark, work_dir):
-    path = new_path(work_dir)
+    table = MonthlyComments(spark, new_path(work_dir))
+    assert table.read().count() == 0
     january, february, beyond = 1735689600, 1738368000, 1 << 60
     first = [comment("a", january), comment("a", january), comment("b", february, ""), comment("c", None), comment("d", beyond)]
-    months.deliver_comments(spark.createDataFrame(first, COMMENT_DUMP_SCHEMA), path)
+    table.deliver(spark.createDataFrame(first, COMMENT_DUMP_SCHEMA))
     again = spark.createDataFrame([comment("e", february, " two\nlines ")], COMMENT_DUMP_SCHEMA)
     for _ in range(2):
-        months.deliver_comments(again, path)
-    got = [(r.id, r.body, r.month) for r in months.stored_comments(spark, path).orderBy("id").collect()]
+        table.deliver(again)
+    got = [(r.id, r.body, r.month) for r in table.read().orderBy("id").collect()]
     assert got == [("a", "x", "2025-01"), ("a", "x", "2025-01"), ("c", "x", None), ("d", "x", None), ("e", " two\nlines ", "2025-02")]
 
 
 def test_stored_months_hold_every_comment(spark, work_dir):
-    path = new_path(work_dir)
+    table = MonthlyComments(spark, new_path(work_dir))
     comments = spark.read.parquet(os.path.join(tables("odd"), "comments.parquet"))
-    months.deliver_comments(comments, path)
-    assert rows(months.stored_comments(spark, path).select(*comments.columns)) == rows(comments)
+    table.deliver(comments)
+    assert rows(table.read().select(*comments.columns)) == rows(comments)
+
+
+def test_only_folders_of_the_same_run_are_removed(spark, work_dir):
+    path = new_path(work_dir)
+    one, other = (spark.createDataFrame([comment(i, 1735689600)], COMMENT_DUMP_SCHEMA) for i in "ab")
+    MonthlyComments(spark, path).deliver(one)
+    later = MonthlyComments(spark, path)
+    later.deliver(other)
+    later.deliver(one)
+    assert len(later.replaced()) == 2
+    left = later.drop_replaced()
+    assert left == later.replaced() and len(left) == 1 and os.path.isdir(left[0])
+    assert [r.id for r in later.read().collect()] == ["a"]
+
+
+def test_a_month_is_read_alone(spark, work_dir):
+    table = MonthlyComments(spark, new_path(work_dir))
+    table.deliver(spark.createDataFrame([comment("a", 1735689600), comment("b", 1738368000)], COMMENT_DUMP_SCHEMA))
+    january = table.read().where("month = '2025-01'")
+    assert [r.id for r in january.collect()] == ["a"]
+    scan = january._jdf.queryExecution().executedPlan().toString()
+    filters = scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "month" in filters and "delivery" in filters
 
 
 def test_bad_dump_lines_go_to_quarantine(spark, work_dir):
