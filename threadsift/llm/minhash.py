@@ -201,7 +201,8 @@ def links(docs: DataFrame, prints: DataFrame) -> DataFrame:
     sets = corpus.stored(prints.where("n_shingles > 0").groupBy("digest").agg(one_of, F.first("bands").alias("bands")))
     members = corpus.stored(sets.join(_families(sets), "digest").select("digest", "root", "one.*"))
     n_parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_SETS, F.sum("n_shingles") / PART_SHINGLES))
-    large = members.groupBy("root").agg(n_parts.alias("n_parts")).where("n_parts > 1")
+    # Stored, so that the join shuffles both sides anew and adaptive execution can divide a hot family.
+    large = corpus.stored(members.groupBy("root").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
     placed = members.join(large, "root", "left").withColumn("n_parts", F.coalesce("n_parts", F.lit(1).cast("long")))
     own = F.pmod(F.xxhash64("digest"), F.col("n_parts"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1), lambda other: (other != own) | (F.col("n_parts") == 1))
@@ -253,7 +254,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     roots = simhash.connected(links(docs, prints))
     smallest = prints.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     rooted = smallest.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select("digest", "first", F.coalesce("root", "digest").alias("root"))
-    components = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    components = corpus.stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
     by_digest = rooted.join(components, "root").select("digest", "component_id")
     return (
         prints.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
