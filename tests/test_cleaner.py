@@ -1,5 +1,7 @@
 """The cleaner on hand-traced inputs, its laws, and the shape of its plan."""
 
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +140,10 @@ def test_plan_has_no_python_evaluation(spark):
     df = spark.createDataFrame([("a", "x y")], "id string, body string")
     plan = cleaning.ngram_tokens(df, "body")._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_legacy_word_characters_are_tested_by_one_look_up(spark):
+    # A range in a Java character class is a test of its own for every character of every text.
+    df = spark.createDataFrame([("a", "x y")], "id string, body string")
+    plan = cleaning.ngram_tokens(df, "body", compat=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert string.ascii_lowercase in plan and "a-z" not in plan
