@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from conftest import tables
-from threadsift.operators import ordering, versions
+from threadsift.operators import ordering, sketches, versions
 from threadsift.plans import feed_jobs, label_jobs, text_jobs, vocabulary_jobs
 
 
@@ -52,3 +52,12 @@ def test_texts_are_cleaned_where_they_are_read(spark):
         below = _physical(job(spark, tables("sf0.001"))).split("CollectMetrics", 1)[1]
         assert "FileScan" in below or "Scan parquet" in below
         assert "Exchange" not in below.split("== ")[0]
+
+
+def test_many_groups_are_estimated_without_sorting_their_tokens(spark):
+    rows = spark.range(0, 6_000, numPartitions=2).select((F.col("id") % 300).alias("g"), F.array(F.col("id").cast("string"), F.lit("all")).alias("tokens"))
+    estimates = sketches.approx_distinct_terms_by_group(rows, "g")
+    plan = _physical(estimates)
+    assert "ObjectHashAggregate" not in plan and "Sort" not in plan
+    found = [r.n_terms for r in estimates.collect()]
+    assert len(found) == 300 and all(abs(n - 21) <= 1 for n in found)

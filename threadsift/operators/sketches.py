@@ -2,7 +2,7 @@
 
 * Distinct terms: HyperLogLog sketches (``hll_sketch_agg``); a sketch of
   2^lg_k 4-bit registers has a relative standard error of about
-  1.04 / sqrt(2^lg_k).
+  1.04 / sqrt(2^lg_k).  Many groups share a hash aggregation (``approx_count_distinct``).
 * Heavy hitters: Spark's frequent-items sketches (``approx_top_k_accumulate``).
 * Quantiles: exact, from the number of rows of each value.
 
@@ -38,10 +38,15 @@ def approx_distinct_terms(df: DataFrame, tokens_col: str = "tokens", lg_k: int =
 def approx_distinct_terms_by_group(
     df: DataFrame, group_col: str, tokens_col: str = "tokens", lg_k: int = GROUP_DISTINCT_LG_K
 ) -> DataFrame:
-    """Per group value with at least one token, estimated distinct tokens."""
+    """Per group value with at least one token, estimated distinct tokens.
+
+    Registers of ``approx_count_distinct`` lie in the rows of a hash aggregation.
+    Sketch objects do not: beyond 128 groups in a task, Spark sorts all tokens for them.
+    """
     terms = df.select(group_col, F.explode_outer(F.array_distinct(F.col(tokens_col))).alias("term"))
-    sketch = F.hll_sketch_agg(F.col("term"), lg_k)
-    agg = terms.groupBy(group_col).agg(F.hll_sketch_estimate(sketch).alias("n_terms"), F.count("term").alias("__n"))
+    # This error makes Spark take 2^lg_k registers.
+    registers = F.approx_count_distinct("term", 1.106 / 2 ** (lg_k / 2 - 0.25))
+    agg = terms.groupBy(group_col).agg(registers.alias("n_terms"), F.count("term").alias("__n"))
     return agg.where(F.col("__n") > 0).select(group_col, F.col("n_terms").cast("double").alias("n_terms"))
 
 
